@@ -14,6 +14,15 @@ from granary import config, schemas
 from granary.functions import clamp, round_dec
 
 
+def exact_mean(col: str) -> F.Column:
+    """Mean of the non-NULL values as a double, from an exact decimal sum.
+
+    Spark's ``avg`` of a decimal keeps only a few extra places; dividing the
+    exact sum by the count keeps ~20, so the double is the correctly rounded mean.
+    """
+    return F.try_divide(F.sum(col), F.count(col)).cast("double")
+
+
 def core_prices(raw_prices: DataFrame) -> DataFrame:
     """Core price view: the raw columns with ``time`` renamed ``period``; NULL prices kept."""
     return raw_prices.select(
@@ -49,8 +58,8 @@ def prices_monthly(core: DataFrame) -> DataFrame:
     with NULL prices, the count of NULL local prices and the latest ingestion.
     """
     return core.groupBy(*schemas.PRICE_MART_KEY).agg(
-        F.avg("price_local").cast("double").alias("avg_price_local"),
-        F.avg("price_usd").cast("double").alias("avg_price_usd"),
+        exact_mean("price_local").alias("avg_price_local"),
+        exact_mean("price_usd").alias("avg_price_usd"),
         F.count_distinct("market_name").alias("market_count"),
         F.count_if(F.col("price_local").isNull()).alias("null_price_count"),
         F.max("ingested_at").alias("last_ingested_at"),
@@ -88,7 +97,7 @@ def country_month_price(core: DataFrame) -> DataFrame:
     return (
         core.filter(F.col("price_usd").isNotNull())
         .groupBy("period", "country_code")
-        .agg(F.avg("price_usd").cast("double").alias("avg_price_usd"), F.count(F.lit(1)).alias("n_obs"))
+        .agg(exact_mean("price_usd").alias("avg_price_usd"), F.count(F.lit(1)).alias("n_obs"))
     )
 
 

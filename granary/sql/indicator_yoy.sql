@@ -1,0 +1,12 @@
+-- Annual macro mart with previous row's value and YoY change over the raw indicator table (DuckDB dialect).
+WITH lagged AS (
+    SELECT time AS period, country_code, indicator_code, indicator_name, value AS indicator_value,
+           lag(value) OVER (PARTITION BY country_code, indicator_code ORDER BY time) AS prev_year_value,
+           ingested_at
+    FROM raw_indicators
+)
+SELECT period, country_code, indicator_code, indicator_name, indicator_value, prev_year_value,
+       round((CAST(indicator_value AS DOUBLE) / nullif(CAST(prev_year_value AS DOUBLE), 0) - 1) * 100, 2)
+           AS yoy_change_pct,
+       ingested_at
+FROM lagged

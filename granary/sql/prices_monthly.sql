@@ -1,0 +1,9 @@
+-- Monthly price mart over the raw price table (DuckDB dialect).
+SELECT time AS period, country_code, commodity, unit, currency,
+       avg(CAST(price_local AS DOUBLE)) AS avg_price_local,
+       avg(CAST(price_usd AS DOUBLE)) AS avg_price_usd,
+       count(DISTINCT market_name) AS market_count,
+       count(*) FILTER (WHERE price_local IS NULL) AS null_price_count,
+       max(ingested_at) AS last_ingested_at
+FROM raw_prices
+GROUP BY time, country_code, commodity, unit, currency
