@@ -397,3 +397,100 @@ def latency_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cumulative requests per handler, largest first."""
     return metrics.request_totals(Landed(spark, data_dir).request_counters)
+
+
+# --------------------------------------------------------------------------- jobs that write tables
+
+
+def warehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly warehouse job for 2026-12-01 into a new folder; returns the risk mart.
+
+    The landed market-price records include market names longer than the raw
+    table's declared 100 characters, so constraint violations are recorded
+    next to the raw table and the load goes on (``on_violation="report"``).
+    """
+    from granary.plans.warehouse import store_root
+    from granary.plans.warehouse import warehouse_monthly_refresh as run
+
+    root = store_root(spark, data_dir, "warehouse", fresh=True)
+    return run(spark, data_dir, root, AS_OF, on_violation="report")
+
+
+def monitoring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables into a new folder and rebuild the three monitoring views; rows per view."""
+    from granary.plans.warehouse import (
+        RAW_INDICATORS_SCHEMA,
+        RAW_PRICES_SCHEMA,
+        load_raw,
+        refresh_monitoring,
+        store_root,
+    )
+    from granary.sources.store import TableStore
+
+    ctx = Landed(spark, data_dir)
+    store = TableStore(spark, store_root(spark, data_dir, "monitoring", fresh=True))
+    load_raw(store, "raw_prices", ctx.raw_prices, ingest.price_violations(ctx.price_batch),
+             schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA, "report")
+    load_raw(store, "raw_indicators", ctx.raw_indicators, ingest.indicator_violations(ctx.indicator_batch),
+             schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA, "report")
+    return refresh_monitoring(store, AS_OF_TS)
+
+
+def post_refresh_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three marts to a new folder and run every data test on them; one row per test."""
+    from granary.plans.warehouse import data_tests, store_root
+    from granary.sources.store import TableStore
+
+    ctx = Landed(spark, data_dir)
+    store = TableStore(spark, store_root(spark, data_dir, "marts", fresh=True))
+    store.overwrite("price_mart", ctx.price_mart)
+    store.overwrite("macro_mart", ctx.macro_mart)
+    store.overwrite("risk_mart", ctx.risk_mart)
+    return data_tests(store, ctx.countries, AS_OF)
+
+
+def direct_indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct indicator job into new published tables; returns the published macro table."""
+    from granary.plans.publish import direct_indicator_refresh as run
+    from granary.plans.warehouse import store_root
+
+    return run(spark, data_dir, store_root(spark, data_dir, "published", fresh=True))
+
+
+def direct_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct indicator then price job into new published tables; returns the published risk table."""
+    from granary.plans.publish import direct_price_refresh as run
+    from granary.plans.warehouse import store_root
+
+    return run(spark, data_dir, store_root(spark, data_dir, "published", fresh=True))
+
+
+def publish_marts_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the warehouse marts into new published tables; one report row per table."""
+    from granary.plans.publish import publish_marts_sync as run
+    from granary.plans.warehouse import store_root
+
+    return run(spark, data_dir, store_root(spark, data_dir, "published", fresh=True))
+
+
+def compare_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the latest-row comparison as a headed CSV folder and return the file read back."""
+    from granary.operators.tables import export_csv
+    from granary.plans.warehouse import store_root
+
+    path = store_root(spark, data_dir, "exports") + "/compare_latest"
+    df = serving.compare_latest(Landed(spark, data_dir).risk_mart, SERVING_START, AS_OF)
+    export_csv(df.select(
+        "country_code",
+        F.date_format("period", "yyyy-MM-dd").alias("period"),
+        *[_plain_number(c).alias(c) for c in ("price_trend_score", "inflation_score")],
+        F.col("risk_score").cast("string").alias("risk_score"),
+        "risk_level",
+    ), path)
+    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def _plain_number(c: str):
+    """A double as plain decimal text (no exponent), trailing zeros removed."""
+    txt = F.col(c).cast("decimal(38,15)").cast("string")
+    return F.regexp_replace(txt, r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
