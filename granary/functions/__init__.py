@@ -9,6 +9,7 @@ from granary.functions.scalar import (
     risk_level,
     round_dec,
     strip_ws,
+    to_int,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "risk_level",
     "round_dec",
     "strip_ws",
+    "to_int",
 ]

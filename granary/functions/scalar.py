@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from granary import config
 
-# Whitespace stripped from CSV cells: ASCII blanks and tabs plus the Unicode
-# space separators (no-break space included) and the information separators.
-_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{001C}-\x{001F}]"
-_INT_TEXT = r"^" + _WS + r"*[+-]?[0-9]+" + _WS + r"*$"
+# Whitespace stripped from text cells: ASCII blanks, tabs and line breaks, the
+# information separators U+001C-U+001F, next line U+0085, no-break space
+# U+00A0, ogham space U+1680, the spaces U+2000-U+200A, line and paragraph
+# separators U+2028-U+2029, narrow no-break space U+202F, medium mathematical
+# space U+205F and ideographic space U+3000.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +28,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace, tabs and no-break spaces included."""
-    return F.regexp_replace(_col(c), r"^" + _WS + r"+|" + _WS + r"+$", "")
+    """Remove leading and trailing whitespace, tabs and no-break spaces included.
+
+    A character-set trim, not a regular expression, so it stays cheap even
+    when the optimizer evaluates it more than once.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def nonempty(c: Column | str) -> Column:
@@ -37,9 +47,14 @@ def first_non_empty(*cols: Column | str) -> Column:
     return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
 
 
+def to_int(c: Column | str) -> Column:
+    """The text as an optionally signed integer, blanks around allowed; NULL if it is not one."""
+    return strip_ws(c).try_cast("int")
+
+
 def is_integer_text(c: Column | str) -> Column:
     """True when the text is an optionally signed integer, blanks around allowed."""
-    return _col(c).rlike(_INT_TEXT)
+    return to_int(c).isNotNull()
 
 
 def clamp(c: Column, lo: float, hi: float) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.functions import bround_dec, clamp, first_non_empty, is_integer_text, strip_ws
+from granary.functions import bround_dec, clamp, first_non_empty, strip_ws, to_int
 from granary.operators.common import bounded_broadcast, first_by_order
 
 # --------------------------------------------------------------------------- CSV prices
@@ -36,8 +36,7 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
     )
     rows = csv_rows.join(bounded_broadcast(files), "source_url", "inner")
 
-    month_txt = F.col("mp_month")
-    month_num = F.when(is_integer_text(month_txt), F.trim(month_txt).try_cast("int"))
+    month_num = to_int("mp_month")
     from_parts = F.when(
         (F.coalesce(F.col("mp_year"), F.lit("")) != "") & month_num.between(1, 12),
         F.concat(F.col("mp_year"), F.lit("-"), F.lpad(month_num.cast("string"), 2, "0"), F.lit("-01")),
@@ -45,8 +44,8 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
     date_txt = strip_ws(F.coalesce(F.nullif(F.col("date"), F.lit("")), from_parts))
     y_txt = F.substring(date_txt, 1, 4)
     m_txt = F.substring(date_txt, 6, 2)
-    year = F.when(is_integer_text(y_txt), F.trim(y_txt).try_cast("int"))
-    month = F.when(is_integer_text(m_txt), F.trim(m_txt).try_cast("int"))
+    year = to_int(y_txt)
+    month = to_int(m_txt)
 
     price_txt = strip_ws(first_non_empty("mp_price", "price"))
     price = price_txt.try_cast("decimal(38,10)").try_cast(schemas.PRICE_DECIMAL)

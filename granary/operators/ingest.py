@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.functions import is_integer_text, nonempty
+from granary.functions import nonempty, to_int
 from granary.operators.common import country_dim, first_by_order
 
 ARRIVAL_ORDER = ["fetched_at", "request_id", "page", "position"]
@@ -134,7 +134,7 @@ def price_load_stats(price_pages: DataFrame, countries: DataFrame) -> DataFrame:
 def _indicator_reason(cands: DataFrame) -> DataFrame:
     """Add ``year`` (NULL if bad) and ``reason`` (NULL when valid)."""
     present = nonempty("date") & nonempty("countryiso3code")
-    year = F.when(is_integer_text("date"), F.trim(F.col("date")).try_cast("int"))
+    year = to_int("date")
     year = F.when((year >= 1) & (year <= 9999), year)
     return cands.withColumn("year", year).withColumn(
         "reason",
