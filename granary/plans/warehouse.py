@@ -159,6 +159,56 @@ def refresh_monitoring(store: TableStore, as_of: dt.datetime) -> DataFrame:
     return out
 
 
+def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date, on_violation: str = "block") -> DataFrame:
+    """Run the whole monthly warehouse job into the tables under ``root``; return the risk mart.
+
+    Running it twice on the same landed pages leaves the same tables: raw
+    loads insert only unseen keys, the history ignores unchanged values, and
+    marts and views are rebuilt in full.
+    """
+    ctx = Landed(spark, data_dir)
+    store = TableStore(spark, root)
+
+    # Stage each validated batch once: the constraint check and the load both
+    # read the written batch instead of parsing the landed pages again.
+    store.overwrite("staged_price_batch", ctx.price_batch)
+    store.overwrite("staged_indicator_batch", ctx.indicator_batch)
+    price_batch = store.read("staged_price_batch")
+    indicator_batch = store.read("staged_indicator_batch")
+    load_raw(
+        store,
+        "raw_prices",
+        ingest.typed_raw_prices(ingest.first_price_arrivals(price_batch)),
+        ingest.price_violations(price_batch),
+        schemas.RAW_PRICE_KEY,
+        RAW_PRICES_SCHEMA,
+        on_violation,
+    )
+    load_raw(
+        store,
+        "raw_indicators",
+        ingest.typed_raw_indicators(ingest.first_indicator_arrivals(indicator_batch)),
+        ingest.indicator_violations(indicator_batch),
+        schemas.RAW_INDICATOR_KEY,
+        RAW_INDICATORS_SCHEMA,
+        on_violation,
+    )
+    raw_p = store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
+    raw_i = store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)
+    views = {
+        "monitoring_freshness": quality.source_freshness({"raw_indicators": raw_i, "raw_prices": raw_p}, as_of),
+        "monitoring_null_rates": quality.null_rates(raw_i, raw_p),
+        "monitoring_row_counts": quality.row_counts(raw_i, raw_p),
+    }
+    for name, df in views.items():
+        store.overwrite(name, df)
+    parts = [store.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("view"), "rows") for n in views]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date, on_violation: str = "block") -> DataFrame:
     """Run the whole monthly warehouse job into the tables under ``root``; return the risk mart.
 
