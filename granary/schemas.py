@@ -37,6 +37,14 @@ PRICE_PAGE = T.StructType(
     ]
 )
 
+# The parts of a price page that the paging decision needs: the record count and total_count.
+PRICE_PAGE_META = T.StructType(
+    [
+        T.StructField("records", T.ArrayType(T.StructType([T.StructField("date", T.StringType())]))),
+        T.StructField("total_count", T.LongType()),
+    ]
+)
+
 # Metadata element of an indicator page; per_page really is a string in the source.
 INDICATOR_META = T.StructType(
     [

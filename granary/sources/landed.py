@@ -50,11 +50,17 @@ def counted_price_pages(price_pages: DataFrame) -> DataFrame:
     (a missing total counts as 0, so only page 1 is read). Works on one small
     metadata row per page, never on page bodies.
     """
-    meta = _price_pages_parsed(price_pages).select(
-        "request_id",
-        "page",
-        F.coalesce(F.size("j.records"), F.lit(0)).alias("n"),
-        F.coalesce(F.col("j.total_count"), F.lit(0)).alias("total"),
+    parsed = price_pages.filter(F.col("page") >= 1).select(
+        "request_id", "page", "fetched_at", F.from_json("body", schemas.PRICE_PAGE_META).alias("j")
+    )
+    meta = _one_copy_per_page(
+        parsed.select(
+            "request_id",
+            "page",
+            "fetched_at",
+            F.coalesce(F.size("j.records"), F.lit(0)).alias("n"),
+            F.coalesce(F.col("j.total_count"), F.lit(0)).alias("total"),
+        )
     )
     w = Window.partitionBy("request_id").orderBy("page")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
