@@ -42,18 +42,18 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
         F.concat(F.col("mp_year"), F.lit("-"), F.lpad(month_num.cast("string"), 2, "0"), F.lit("-01")),
     )
     date_txt = strip_ws(F.coalesce(F.nullif(F.col("date"), F.lit("")), from_parts))
-    y_txt = F.substring(date_txt, 1, 4)
-    m_txt = F.substring(date_txt, 6, 2)
-    year = to_int(y_txt)
-    month = to_int(m_txt)
+    # Year from characters 1-4 and month from 6-7, read as one calendar date so
+    # the expression stays small wherever the optimizer repeats it.
+    period = F.try_to_date(
+        F.concat(F.substring(date_txt, 1, 4), F.lit("-"), F.substring(date_txt, 6, 2), F.lit("-01")), "yyyy-MM-dd"
+    )
 
     price_txt = strip_ws(first_non_empty("mp_price", "price"))
     price = price_txt.try_cast("decimal(38,10)").try_cast(schemas.PRICE_DECIMAL)
 
     out = rows.select(
         "row_no",
-        year.alias("_year"),
-        month.alias("_month"),
+        period.alias("period"),
         "country_code",
         strip_ws(F.coalesce(first_non_empty("cm_name", "cmName"), F.lit(""))).alias("commodity"),
         strip_ws(F.coalesce(first_non_empty("mkt_name", "mktName"), F.lit(""))).alias("market"),
@@ -62,16 +62,15 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
         price.alias("price_local"),
     )
     keep = (
-        F.col("_month").between(1, 12)
-        & (F.col("_year") >= min_year)
-        & (F.col("_year") <= 9999)
+        F.col("period").isNotNull()
+        & (F.col("period") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
         & (F.col("commodity") != "")
         & (F.col("market") != "")
         & F.col("price_local").isNotNull()
     )
     return out.filter(keep).select(
         "row_no",
-        F.make_date("_year", "_month", F.lit(1)).alias("period"),
+        "period",
         "country_code",
         "commodity",
         "market",
