@@ -45,3 +45,10 @@ def test_risk_score_monthly(spark, sf001):
             "inflation_score", "risk_score"]
     ref = duck(sf001, sql.compose("risk_score_monthly", "raw_prices", "raw_indicators"))
     assert_same(q.risk_score_monthly(spark, sf001), ref, cols, places=6, tol_cols={"risk_score": 0.0100001})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_csv_ingest(spark, folder, sf001):
+    d = sf001.replace("sf0.01", folder)
+    cols = ["row_no", "period", "country_code", "commodity", "market", "unit", "currency", "price_local"]
+    assert_same(q.price_csv_ingest(spark, d), duck(d, sql.load("price_csv_ingest")), cols)
