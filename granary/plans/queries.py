@@ -102,8 +102,9 @@ def indicator_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Run r loads every request fetched up to the end of month r. The raw load
     keeps first arrivals, so a key's stored value never changes after its
     first run: its history is one open version valid from the first of the
-    month in which its winning record was fetched. ``granary.plans.warehouse``
-    builds the same history run by run with ``snapshot_scd2``.
+    month in which its winning record was fetched.
+    ``granary.plans.warehouse.rebuild_indicator_history`` builds the same
+    history run by run with ``snapshot_scd2``.
     """
     ctx = Landed(spark, data_dir)
     winners = ingest.first_indicator_arrivals(ctx.indicator_batch)

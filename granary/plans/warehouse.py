@@ -255,3 +255,23 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
     refresh_monitoring(store, dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc))
     store.overwrite("data_tests", data_tests(store, ctx.countries, as_of))
     return store.read("risk_mart")
+
+
+def rebuild_indicator_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Rebuild the indicator history run by run: one run per calendar month of ``fetched_at``.
+
+    Each run loads every request fetched up to the end of its month (first
+    arrival wins) and applies it to the history dated the first of that month.
+    The validated batch is written once; every run reads it and the previous
+    history version from storage, so no run carries the lineage of the ones
+    before it. The loop is over runs (months), never over data rows.
+    """
+    ctx = Landed(spark, data_dir)
+    store = TableStore(spark, root)
+    store.overwrite("staged_indicator_batch", ctx.indicator_batch.withColumn("_run", F.trunc(F.to_date("fetched_at"), "month")))
+    staged = store.read("staged_indicator_batch")
+    runs = [r._run for r in staged.select("_run").distinct().orderBy("_run").collect()]
+    for run in runs:
+        upto = staged.filter(F.col("_run") <= F.lit(run))
+        update_history(store, ingest.typed_raw_indicators(ingest.first_indicator_arrivals(upto)), run)
+    return store.read_or_empty("indicator_history", HISTORY_SCHEMA)

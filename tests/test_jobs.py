@@ -76,3 +76,12 @@ def test_export_round_trip(spark, sf0001):
         assert r.period == row[r.country_code].period.isoformat()
         assert "E" not in r.price_trend_score
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_history_run_by_run_equals_direct_query(spark, sf0001):
+    from granary.plans.warehouse import rebuild_indicator_history
+
+    root = tempfile.mkdtemp(prefix="granary-hist-")
+    cols = ["snap_id", "time", "country_code", "indicator_code", "indicator_name", "value", "valid_from", "valid_to"]
+    rebuilt = rebuild_indicator_history(spark, sf0001, root).select(*cols)
+    assert _same(rebuilt, q.indicator_snapshot_history(spark, sf0001).select(*cols))
