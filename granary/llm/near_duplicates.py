@@ -1,7 +1,7 @@
 """Near-duplicate documents by compressed minimum hashes of their word shingles.
 
 For each of 128 hash functions, a document keeps the leading zeros of its least
-value and the ten bits that follow, 16 bits in all. Four such registers make a
+value and the eight bits that follow, 14 bits in all. Four such registers make a
 band; documents that share a band are candidates. The share of equal registers,
 corrected for chance collisions, estimates their likeness, and the full sets of
 shingles decide.
@@ -25,7 +25,8 @@ WORDS = 5
 MIN_PERCENT = 75  # shared shingles of all shingles of two documents
 FUNCTIONS = 128
 BANDS = FUNCTIONS // 4
-MANTISSA_BITS = 10
+MANTISSA_BITS = 8
+REGISTER_BITS = 15  # one bit between registers stays free
 LEADERS = 4  # members of a bucket that others are first compared with, by groups of bands
 # Candidates this far below the least likeness by estimate are dropped: four standard deviations.
 MARGIN = 0.16
@@ -54,7 +55,8 @@ def registers(values: np.ndarray) -> np.ndarray:
     zeros = np.uint64(64) - np.frexp(least.astype(np.float64))[1].astype(np.uint64)
     zeros = np.minimum(zeros, np.uint64(63))
     after = (least << zeros << np.uint64(1)) >> np.uint64(64 - MANTISSA_BITS)
-    return ((zeros << np.uint64(MANTISSA_BITS)) | after).astype("<u2").view("<i8")
+    found = ((zeros << np.uint64(MANTISSA_BITS)) | after).reshape(BANDS, 4)
+    return (found << (np.arange(4, dtype=np.uint64) * np.uint64(REGISTER_BITS))).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +85,13 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def estimated_likeness(one: str, other: str) -> Column:
     """Likeness of two sketches: the share of equal registers, less that expected by chance."""
+    # Adding ones below the free bit of each register carries into it unless the register is 0.
+    free = sum(1 << (REGISTER_BITS * i + REGISTER_BITS - 1) for i in range(4))
+    ones = sum(((1 << (REGISTER_BITS - 1)) - 1) << (REGISTER_BITS * i) for i in range(4))
     unequal = F.lit(0)
     for i in range(BANDS):
-        x = F.col(f"{one}.registers")[i].bitwiseXOR(F.col(f"{other}.registers")[i])
-        for shift in (8, 4, 2, 1):  # gathers the bits of each register in its last one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        unequal = unequal + F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001)))
+        differing = F.col(f"{one}.registers")[i].bitwiseXOR(F.col(f"{other}.registers")[i])
+        unequal = unequal + F.bit_count((differing + F.lit(ones)).bitwiseAND(F.lit(free)))
     n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
     chance = np.log(2) * n * m / ((n + m) * (n + m)) / 2**MANTISSA_BITS
     return ((FUNCTIONS - unequal) / FUNCTIONS - chance) / (1 - chance)
