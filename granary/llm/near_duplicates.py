@@ -3,8 +3,8 @@
 For each of 128 hash functions, a document keeps the leading zeros of its least
 value and the eight bits that follow, 14 bits in all. Four such registers make a
 band; documents that share a band are candidates. The share of equal registers,
-corrected for chance collisions, estimates their likeness, and the full sets of
-shingles decide.
+corrected for chance collisions, estimates their likeness, with four times as many
+functions for candidates alone, and the full sets of shingles decide.
 """
 
 from __future__ import annotations
@@ -27,9 +27,8 @@ FUNCTIONS = 128
 BANDS = FUNCTIONS // 4
 MANTISSA_BITS = 8
 REGISTER_BITS = 15  # one bit between registers stays free
-LEADERS = 4  # members of a bucket that others are first compared with, by groups of bands
-# Candidates this far below the least likeness by estimate are dropped: four standard deviations.
-MARGIN = 0.16
+LEADERS = 3  # members of a bucket that all others are compared with, one after the other
+FINE_FUNCTIONS = 4 * FUNCTIONS  # for candidates
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -46,26 +45,21 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(runs)
 
 
-def registers(values: np.ndarray) -> np.ndarray:
-    """The compressed least hashes of a set, four to a long."""
-    factors, shifts = FACTORS
-    least = np.full(FUNCTIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
+def registers(values: np.ndarray, functions: int = FUNCTIONS) -> np.ndarray:
+    """The compressed least hashes of a set by the first functions, four to a long."""
+    factors, shifts = FACTORS[:, :functions]
+    least = np.full(functions, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(values), 256):  # a part at a time stays in the processor's cache
         np.minimum(least, (values[i : i + 256, None] * factors + shifts).min(axis=0), out=least)
     zeros = np.uint64(64) - np.frexp(least.astype(np.float64))[1].astype(np.uint64)
     zeros = np.minimum(zeros, np.uint64(63))
     after = (least << zeros << np.uint64(1)) >> np.uint64(64 - MANTISSA_BITS)
-    found = ((zeros << np.uint64(MANTISSA_BITS)) | after).reshape(BANDS, 4)
+    found = ((zeros << np.uint64(MANTISSA_BITS)) | after).reshape(-1, 4)
     return (found << (np.arange(4, dtype=np.uint64) * np.uint64(REGISTER_BITS))).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def hash_functions() -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(20)
-    factors, shifts = random.integers(0, 1 << 64, (2, FUNCTIONS), dtype=np.uint64)
-    return factors | np.uint64(1), shifts
-
-
-FACTORS = hash_functions()
+# An odd factor and a summand for each function.
+FACTORS = np.random.default_rng(20).integers(0, 1 << 64, (2, FINE_FUNCTIONS), dtype=np.uint64) | np.uint64(1)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -83,18 +77,31 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, registers array<long>")
 
 
-def estimated_likeness(one: str, other: str) -> Column:
-    """Likeness of two sketches: the share of equal registers, less that expected by chance."""
+def unequal(one: Column, other: Column) -> Column:
+    """How many of the four registers in two longs differ."""
     # Adding ones below the free bit of each register carries into it unless the register is 0.
     free = sum(1 << (REGISTER_BITS * i + REGISTER_BITS - 1) for i in range(4))
     ones = sum(((1 << (REGISTER_BITS - 1)) - 1) << (REGISTER_BITS * i) for i in range(4))
-    unequal = F.lit(0)
-    for i in range(BANDS):
-        differing = F.col(f"{one}.registers")[i].bitwiseXOR(F.col(f"{other}.registers")[i])
-        unequal = unequal + F.bit_count((differing + F.lit(ones)).bitwiseAND(F.lit(free)))
+    return F.bit_count((one.bitwiseXOR(other) + F.lit(ones)).bitwiseAND(F.lit(free)))
+
+
+def may_be_alike(one: str, other: str) -> Column:
+    """Whether the estimated likeness of two candidates is at most four standard deviations too low.
+
+    The estimate is the share of equal registers, less that expected by chance.
+    The bands alone rule most pairs out before all registers are compared.
+    """
     n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
     chance = np.log(2) * n * m / ((n + m) * (n + m)) / 2**MANTISSA_BITS
-    return ((FUNCTIONS - unequal) / FUNCTIONS - chance) / (1 - chance)
+    least = MIN_PERCENT / 100
+
+    def enough(different: Column, functions: int) -> Column:
+        margin = 4 * np.sqrt(least * (1 - least) / functions)
+        return (1 - different / functions - chance) / (1 - chance) >= least - margin
+
+    coarse = sum((unequal(F.col(f"{one}.registers")[i], F.col(f"{other}.registers")[i]) for i in range(BANDS)), F.lit(0))
+    fine = F.aggregate(F.zip_with(f"{one}.registers", f"{other}.registers", unequal), F.lit(0), lambda total, x: total + x)
+    return enough(coarse, FUNCTIONS) & enough(fine, FINE_FUNCTIONS)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -111,40 +118,52 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Documents without words, null texts included, are linked with nothing.
     Documents with equal sets count as one until the end.
 
-    Every member of a bucket is first compared with a few leaders, which joins
-    large groups in few steps. What is still apart then is compared in pairs.
+    Every member of a bucket is first compared with the one that shares most
+    buckets, which has the fewest changes of its own and joins large groups in few
+    steps. What is still apart after some such leaders is compared in pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = stored(sketches(docs), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     bands = classes.select("id", F.posexplode("registers").alias("band", "key"))
-    leader = F.min(F.struct(F.xxhash64("id", F.col("band") % LEADERS), "id"))["id"]
-    buckets = bands.groupBy("band", "key").agg(F.count("*").alias("members"), leader.alias("leader")).where("members > 1")
+    buckets = bands.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     places = stored(bands.join(buckets, ["band", "key"]), "shared-bands")
+    central = places.groupBy("id").agg(F.sum("members").alias("central"))
+    places = stored(places.join(central, "id"), "central-places")
 
     members = places.select("id").distinct()
-    known = stored(classes.join(members, "id").select("id", "n_shingles", "registers"), "candidate-sketches")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    sets = stored(docs.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles array<long>"), "candidate-sets")
-
-    alike = estimated_likeness("x", "y") >= MIN_PERCENT / 100 - MARGIN
-    first = places.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    first = first.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id")).where(alike).select("a", "b")
-    links = stored(confirmed(first, sets), "links-to-leaders")
-
-    # Buckets of more than two members that lie in several components.
-    parts = components(links)
-    apart = places.where("members > 2 AND id <> leader").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = apart.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key")
-    apart = stored(apart.join(mixed, ["band", "key"]).join(known, "id").select("band", "key", "id", "component", "n_shingles", "registers"), "open-bands")
-    x, y = apart.alias("x"), apart.alias("y")
+            sets = [shingles(t) for t in batch.column(1).to_pylist()]
+            fine = [registers(s, FINE_FUNCTIONS) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x.view(np.int64) for x in xs], pa.list_(pa.int64())) for xs in (sets, fine))], ["id", "shingles", "registers"])
+
+    known = docs.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles array<long>, registers array<long>")
+    known = stored(known, "candidates")
+    sets = known.select("id", "shingles")
+    known = known.select("id", F.size("shingles").alias("n_shingles"), "registers")
+    alike = may_be_alike("x", "y")
+    links = None
+    for _ in range(LEADERS):
+        leaders = places.groupBy("band", "key").agg(F.max(F.struct("central", "id"))["id"].alias("leader"))
+        places = stored(places.join(leaders, ["band", "key"]).where("id <> leader"), "followers")
+        pairs = places.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        pairs = pairs.join(known.alias("x"), F.col("a") == F.col("x.id")).join(known.alias("y"), F.col("b") == F.col("y.id")).where(alike).select("a", "b")
+        found = confirmed(pairs, sets)
+        links = stored(links.union(found) if links else found, "links-to-leaders")
+        parts = components(links)
+        # Go on with buckets whose members, without their leaders, lie in several components.
+        places = places.select("band", "key", "id", "central").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = places.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key")
+        places = stored(places.join(mixed, ["band", "key"]), "open-places")
+
+    places = places.join(known, "id")
+    x, y = places.alias("x"), places.alias("y")
     same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    rest = x.join(y, same & alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    # A pair counts in the first band that it shares.
+    earliest = F.coalesce(*(F.when(F.col("x.registers")[i] == F.col("y.registers")[i], i) for i in range(BANDS)))
+    rest = x.join(y, same & (F.col("x.band") == earliest) & alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     parts = components(links.union(confirmed(rest, sets)))
 
     classes = classes.select("digest", "id").join(parts, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
