@@ -1,4 +1,4 @@
-"""Whole groups of rows within Arrow batches that are sorted by a key."""
+"""Rows that share a bucket, dealt to tasks in whole groups of bounded size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def in_chunks(places: DataFrame, members: str, member_id: str, rows: int) -> DataFrame:
+    """Add chunk, low and high: large buckets are cut into chunks of about ``rows`` members.
+
+    ``members`` names the column with the bucket's size. Each chunk meets every
+    chunk of its bucket once, itself included; ``low`` and ``high`` name the two.
+    """
+    chunks = F.ceil(F.col(members) / rows).cast("int")
+    places = places.withColumn("chunk", F.pmod(F.xxhash64(member_id), chunks).cast("int"))
+    meets = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
+    return places.withColumn("meet", F.explode(meets)).select("*", "meet.low", "meet.high").drop("meet")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[pa.Table]:

@@ -3,8 +3,8 @@
 For each of 128 hash functions, a document keeps the leading zeros of its least
 value and the eight bits that follow, 14 bits in all. Four such registers make a
 band; documents that share a band are candidates. The share of equal registers,
-corrected for chance collisions, estimates their likeness, with four times as many
-functions for candidates alone, and the full sets of shingles decide.
+corrected for chance collisions, estimates their likeness, and the full sets of
+shingles decide.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.common import stored
 from granary.llm.components import components
+from granary.llm.groups import group_starts, in_chunks, whole_groups
 
 WORDS = 5
 MIN_PERCENT = 75  # shared shingles of all shingles of two documents
@@ -27,8 +28,8 @@ FUNCTIONS = 128
 BANDS = FUNCTIONS // 4
 MANTISSA_BITS = 8
 REGISTER_BITS = 15  # one bit between registers stays free
-LEADERS = 3  # members of a bucket that all others are compared with, one after the other
-FINE_FUNCTIONS = 4 * FUNCTIONS  # for candidates
+LEADERS = 2  # members of a bucket that all others are compared with, one after the other
+CHUNK_ROWS = 1000  # members of a bucket that a task compares with as many others
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -45,10 +46,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(runs)
 
 
-def registers(values: np.ndarray, functions: int = FUNCTIONS) -> np.ndarray:
-    """The compressed least hashes of a set by the first functions, four to a long."""
-    factors, shifts = FACTORS[:, :functions]
-    least = np.full(functions, np.iinfo(np.uint64).max, dtype=np.uint64)
+def registers(values: np.ndarray) -> np.ndarray:
+    """The compressed least hashes of a set, four to a long."""
+    factors, shifts = FACTORS
+    least = np.full(FUNCTIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(values), 256):  # a part at a time stays in the processor's cache
         np.minimum(least, (values[i : i + 256, None] * factors + shifts).min(axis=0), out=least)
     zeros = np.uint64(64) - np.frexp(least.astype(np.float64))[1].astype(np.uint64)
@@ -59,7 +60,7 @@ def registers(values: np.ndarray, functions: int = FUNCTIONS) -> np.ndarray:
 
 
 # An odd factor and a summand for each function.
-FACTORS = np.random.default_rng(20).integers(0, 1 << 64, (2, FINE_FUNCTIONS), dtype=np.uint64) | np.uint64(1)
+FACTORS = np.random.default_rng(20).integers(0, 1 << 64, (2, FUNCTIONS), dtype=np.uint64) | np.uint64(1)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -77,31 +78,26 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, registers array<long>")
 
 
-def unequal(one: Column, other: Column) -> Column:
-    """How many of the four registers in two longs differ."""
-    # Adding ones below the free bit of each register carries into it unless the register is 0.
-    free = sum(1 << (REGISTER_BITS * i + REGISTER_BITS - 1) for i in range(4))
-    ones = sum(((1 << (REGISTER_BITS - 1)) - 1) << (REGISTER_BITS * i) for i in range(4))
-    return F.bit_count((one.bitwiseXOR(other) + F.lit(ones)).bitwiseAND(F.lit(free)))
+def least_equal(n: Column | int | np.ndarray, m: Column | int | np.ndarray) -> Column | np.ndarray:
+    """Equal registers that two sets of these sizes have if they are alike enough.
 
-
-def may_be_alike(one: str, other: str) -> Column:
-    """Whether the estimated likeness of two candidates is at most four standard deviations too low.
-
-    The estimate is the share of equal registers, less that expected by chance.
-    The bands alone rule most pairs out before all registers are compared.
+    Chance adds to the expected number, and four standard deviations are allowed for.
     """
-    n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-    chance = np.log(2) * n * m / ((n + m) * (n + m)) / 2**MANTISSA_BITS
     least = MIN_PERCENT / 100
+    chance = np.log(2) * n * m / ((n + m) * (n + m)) / 2**MANTISSA_BITS
+    return ((least - 4 * np.sqrt(least * (1 - least) / FUNCTIONS)) * (1 - chance) + chance) * FUNCTIONS
 
-    def enough(different: Column, functions: int) -> Column:
-        margin = 4 * np.sqrt(least * (1 - least) / functions)
-        return (1 - different / functions - chance) / (1 - chance) >= least - margin
 
-    coarse = sum((unequal(F.col(f"{one}.registers")[i], F.col(f"{other}.registers")[i]) for i in range(BANDS)), F.lit(0))
-    fine = F.aggregate(F.zip_with(f"{one}.registers", f"{other}.registers", unequal), F.lit(0), lambda total, x: total + x)
-    return enough(coarse, FUNCTIONS) & enough(fine, FINE_FUNCTIONS)
+def may_be_alike(one: str, other: str) -> Column:
+    """Whether the sketches of two candidates leave it open that they are alike."""
+    # Adding ones below the free bit of each register carries into it unless the register is 0.
+    free = sum(1 << (REGISTER_BITS * i + REGISTER_BITS - 1) for i in range(4))
+    ones = sum(((1 << (REGISTER_BITS - 1)) - 1) << (REGISTER_BITS * i) for i in range(4))
+    unequal = F.lit(0)
+    for i in range(BANDS):
+        differing = F.col(f"{one}.registers")[i].bitwiseXOR(F.col(f"{other}.registers")[i])
+        unequal = unequal + F.bit_count((differing + F.lit(ones)).bitwiseAND(F.lit(free)))
+    return FUNCTIONS - unequal >= least_equal(F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -112,6 +108,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= MIN_PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def links_within(bucket: pa.Table) -> list[tuple[int, int]]:
+    """Links between members of a bucket that lie in different components, as far as these need joining."""
+    ids, component, chunk = (bucket[name].to_numpy().copy() for name in ("id", "component", "chunk"))
+    sets = [np.sort(s.values.to_numpy().view(np.uint64)) for s in bucket["shingles"]]
+    n = np.array(list(map(len, sets)))
+    longs = np.array(bucket["registers"].to_pylist())
+    parts = np.concatenate([(longs >> (REGISTER_BITS * i)) & ((1 << REGISTER_BITS) - 1) for i in range(4)], axis=1).astype(np.uint16)
+    band, halves = bucket["band"][0].as_py(), len(np.unique(chunk)) > 1
+    found = []
+    for i in range(len(ids) - 1):
+        others = np.flatnonzero((component[i + 1 :] != component[i]) & ((chunk[i + 1 :] != chunk[i]) | (not halves))) + i + 1
+        others = others[(parts[others] == parts[i]).sum(axis=1) >= least_equal(n[others], n[i])]
+        others = others[(longs[others] == longs[i]).argmax(axis=1) == band]  # a pair counts in the first band that it shares
+        if len(others):
+            rows = np.concatenate([sets[j] for j in others])
+            hit = sets[i][np.minimum(np.searchsorted(sets[i], rows), n[i] - 1)] == rows
+            both = np.add.reduceat(hit, np.cumsum(n[others]) - n[others], dtype=np.int64)
+            for j in others[100 * both >= MIN_PERCENT * (n[i] + n[others] - both)]:
+                found.append((int(ids[i]), int(ids[j])))
+                component[component == component[j]] = component[i]
+    return found
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest linked doc_id) of each document.
 
@@ -120,7 +139,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     Every member of a bucket is first compared with the one that shares most
     buckets, which has the fewest changes of its own and joins large groups in few
-    steps. What is still apart after some such leaders is compared in pairs.
+    steps. What is still apart after some such leaders is compared within the tasks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = stored(sketches(docs), "sketches")
@@ -135,14 +154,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t) for t in batch.column(1).to_pylist()]
-            fine = [registers(s, FINE_FUNCTIONS) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x.view(np.int64) for x in xs], pa.list_(pa.int64())) for xs in (sets, fine))], ["id", "shingles", "registers"])
+            sets = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    known = docs.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles array<long>, registers array<long>")
-    known = stored(known, "candidates")
-    sets = known.select("id", "shingles")
-    known = known.select("id", F.size("shingles").alias("n_shingles"), "registers")
+    sets = stored(docs.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles array<long>"), "candidate-sets")
+    known = stored(classes.join(members, "id").select("id", "n_shingles", "registers"), "candidate-sketches")
     alike = may_be_alike("x", "y")
     links = None
     for _ in range(LEADERS):
@@ -158,13 +174,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
         mixed = places.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key")
         places = stored(places.join(mixed, ["band", "key"]), "open-places")
 
-    places = places.join(known, "id")
-    x, y = places.alias("x"), places.alias("y")
-    same = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    # A pair counts in the first band that it shares.
-    earliest = F.coalesce(*(F.when(F.col("x.registers")[i] == F.col("y.registers")[i], i) for i in range(BANDS)))
-    rest = x.join(y, same & (F.col("x.band") == earliest) & alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    parts = components(links.union(confirmed(rest, sets)))
+    group = ["band", "key", "low", "high"]
+    open_buckets = places.groupBy("band", "key").agg(F.count("*").alias("members"))
+    places = in_chunks(places.join(open_buckets, ["band", "key"]), "members", "id", CHUNK_ROWS)
+    places = places.join(known.select("id", "registers"), "id").join(sets, "id").select(*group, "id", "component", "chunk", "registers", "shingles")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, group, 2 * CHUNK_ROWS):
+            starts = group_starts(table, group)
+            found = [link for a, b in zip(starts, starts[1:]) for link in links_within(table.slice(a, b - a))]
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in range(2)], ["a", "b"])
+
+    rest = places.repartition(*group).sortWithinPartitions(*group).mapInArrow(compared, "a long, b long")
+    parts = components(links.union(rest))
 
     classes = classes.select("digest", "id").join(parts, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return sketched.join(classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

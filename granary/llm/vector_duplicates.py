@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.common import stored
 from granary.llm.components import components
-from granary.llm.groups import group_starts, whole_groups
+from granary.llm.groups import group_starts, in_chunks, whole_groups
 
 MIN_COSINE = 0.93
 TABLES = 18
@@ -102,11 +102,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     keys = stored(classes.mapInArrow(hashed, "first_id long, keys array<long>"), "vector-keys")
     places = keys.select("first_id", "keys", F.posexplode("keys").alias("number", "key"))
     shared = places.groupBy("number", "key").agg(F.count("*").alias("members")).where("members > 1")
-    chunks = F.ceil(F.col("members") / CHUNK_ROWS).cast("int")
-    places = places.join(shared, ["number", "key"]).withColumn("chunk", F.pmod(F.xxhash64("first_id"), chunks).cast("int"))
-    # Each chunk meets every chunk of its bucket, itself included, once.
-    meets = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
-    places = places.withColumn("meet", F.explode(meets)).select("first_id", "keys", "number", "key", "chunk", "meet.low", "meet.high")
+    places = in_chunks(places.join(shared, ["number", "key"]), "members", "first_id", CHUNK_ROWS).drop("members")
     group = ["number", "key", "low", "high"]
     places = places.join(classes.select("first_id", "vector", "n"), "first_id").repartition(*group).sortWithinPartitions(*group)
 
