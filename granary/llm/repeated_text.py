@@ -37,11 +37,11 @@ class Anchors:
     def __init__(self) -> None:
         self._up, self._down = powers(BASE, 1 << 14), powers(INVERSE, 1 << 14)
 
-    def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each anchor, its hash, and the start of the first and the number of its strings."""
+    def find(self, text: bytes) -> tuple[np.ndarray, ...]:
+        """For each anchor, its hash, that of the text its strings cover, where this starts, and its length."""
         n = len(text)
         if n < LENGTH:
-            return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         if n >= len(self._up):
             self._up, self._down = powers(BASE, 2 * n), powers(INVERSE, 2 * n)
         codes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
@@ -60,7 +60,10 @@ class Anchors:
             width += step
         anchor = (least & place).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        return hashes[anchor[first]].view(np.int64), first.astype(np.int32), np.diff(np.append(first, len(anchor))).astype(np.int32)
+        size = np.diff(np.append(first, len(anchor))) + LENGTH - 1
+        around = (sums[first + size] - sums[first]) * self._down[first]
+        around ^= around >> np.uint64(32)
+        return hashes[anchor[first]].view(np.int64), around.view(np.int64), first.astype(np.int32), size.astype(np.int32)
 
 
 def repeats(table: pa.Table) -> pa.RecordBatch:
@@ -81,8 +84,8 @@ def repeats(table: pa.Table) -> pa.RecordBatch:
         part = eight[order + at]
         same &= part[1:] == part[:-1]
     group = np.flatnonzero(np.append(True, ~same)[: len(order)])
-    docs = np.lexsort((table["tie"].to_numpy(), table["doc_id"].to_numpy()))
-    new = (np.diff(table["doc_id"].to_numpy()[docs], prepend=0) != 0) | (np.diff(table["tie"].to_numpy()[docs], prepend=0) != 0)
+    docs = np.lexsort((table["tie"].to_numpy(), table["doc"].to_numpy()))
+    new = (np.diff(table["doc"].to_numpy()[docs], prepend=0) != 0) | (np.diff(table["tie"].to_numpy()[docs], prepend=0) != 0)
     number = np.empty(len(docs), dtype=np.int64)
     number[docs] = np.cumsum(new)
     begin = table["start"].to_numpy()[row[order]] + inside[order]
@@ -95,62 +98,67 @@ def repeats(table: pa.Table) -> pa.RecordBatch:
     at = row[later[opens]]
     return pa.RecordBatch.from_arrays(
         [
-            table["doc_id"].combine_chunks().take(pa.array(at)),
+            table["doc"].combine_chunks().take(pa.array(at)),
             table["tie"].combine_chunks().take(pa.array(at)),
             pa.array((table["start"].to_numpy()[at] + inside[later[opens]]).astype(np.int32)),
             pa.array((table["start"].to_numpy()[at] + inside[later[closes]] + LENGTH).astype(np.int32)),
         ],
-        ["doc_id", "tie", "start", "stop"],
+        ["doc", "tie", "start", "stop"],
     )
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges (doc_id, tie, start, stop) of ``docs`` (doc_id, tie, body) that repeat earlier text. They may overlap."""
+    """Byte ranges (doc, tie, start, stop) of ``docs`` that repeat earlier text. They may overlap.
+
+    ``docs`` has a place in the order of documents (doc, tie) and a text.
+    """
+    columns = docs.columns
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors()
         for batch in batches:
-            found = [anchors.find(body) for body in batch.column(2).to_pylist()]
+            found = [anchors.find((text or "").encode()) for text in batch.column(2).to_pylist()]
             at = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-            columns = [pa.array(np.concatenate([f[i] for f in found])) for i in range(3)] if found else [pa.array([], k) for k in (pa.int64(), pa.int32(), pa.int32())]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns], ["doc_id", "tie", "anchor", "start", "n"])
+            columns = [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns], ["doc", "tie", "anchor", "around", "start", "size"])
 
-    anchors = docs.mapInArrow(anchored, "doc_id long, tie long, anchor long, start int, n int")
+    anchors = docs.select("doc", "tie", "text").mapInArrow(anchored, "doc long, tie long, anchor long, around long, start int, size int")
     common = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    wanted = anchors.join(common, "anchor").groupBy("doc_id", "tie").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("places"))
+    found = stored(anchors.join(common, "anchor"), "common-anchors")
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, tie, body, places in zip(*(batch.column(i) for i in range(4))):
-                body, each = body.as_py(), places.values
-                start, n = each.field("start"), each.field("n")
-                around = [body[a : a + b + LENGTH - 1] for a, b in zip(start.to_pylist(), n.to_pylist())]
-                yield pa.RecordBatch.from_arrays([pa.repeat(doc_id, len(each)), pa.repeat(tie, len(each)), each.field("anchor"), start, pa.array(around, pa.binary())], ["doc_id", "tie", "anchor", "start", "around"])
+    # Equal surroundings go on as one, that of the earliest place. All later ones are repeats as a whole.
+    place = F.struct("doc", "tie", "start")
+    distinct = found.groupBy("anchor", "around").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("size").alias("size"))
+    distinct = stored(distinct, "surroundings")
+    copied = distinct.where("times > 1").select("anchor", "around", "first")
+    copies = found.join(copied, ["anchor", "around"]).where(place != F.col("first")).select("doc", "tie", "start", (F.col("start") + F.col("size")).alias("stop"))
 
-    joined = docs.join(wanted, ["doc_id", "tie"]).select("doc_id", "tie", "body", "places")
-    found = joined.mapInArrow(surroundings, "doc_id long, tie long, anchor long, start int, around binary")
-    found = stored(found.withColumn("digest", F.xxhash64("around")), "surroundings")
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("around_it")).where("around_it > 1")
+    several = distinct.join(several, "anchor").select("anchor", "first.*", "size", "around_it")
 
-    # Equal surroundings go on as one, that of the earliest place. All later ones are repeats as a whole.
-    place = F.struct("doc_id", "tie", "start")
-    distinct = stored(found.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("around").alias("around")), "distinct-surroundings")
-    copied = distinct.where("times > 1").select("anchor", "digest", "first")
-    copies = found.select("doc_id", "tie", "start", "anchor", "digest", F.length("around").alias("size")).join(copied, ["anchor", "digest"])
-    copies = copies.where(place != F.col("first")).select("doc_id", "tie", "start", (F.col("start") + F.col("size")).alias("stop"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, tie, text, places in zip(*(batch.column(name) for name in ("doc", "tie", "text", "places"))):
+                body, each = text.as_py().encode(), places.values
+                start, size = each.field("start"), each.field("size")
+                around = [body[a : a + b] for a, b in zip(start.to_pylist(), size.to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.repeat(doc, len(each)), pa.repeat(tie, len(each)), each.field("anchor"), start, pa.array(around, pa.binary())], ["doc", "tie", "anchor", "start", "around"])
 
-    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("around_it")).where("around_it > 1")
-    several = distinct.join(sizes, "anchor").select("anchor", "around", "around_it", "first.*")
+    def with_text(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("doc", "tie").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+        # All columns are passed on, so that Spark deals the documents out once for all joins.
+        return docs.join(wanted, ["doc", "tie"]).select(*columns, "places").mapInArrow(cut, "doc long, tie long, anchor long, start int, around binary")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["anchor"], BLOCK_ROWS):
             yield repeats(table)
 
-    ranges = "doc_id long, tie long, start int, stop int"
-    usual = several.where(F.col("around_it") <= TASK_SURROUNDINGS).drop("around_it").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, ranges)
-    strings = several.where(F.col("around_it") > TASK_SURROUNDINGS).withColumn("at", F.explode(F.sequence(F.lit(0), F.length("around") - LENGTH)))
-    strings = strings.select("doc_id", "tie", (F.col("start") + F.col("at")).alias("start"), F.substring("around", F.col("at") + 1, F.lit(LENGTH)).alias("string"))
+    usual = with_text(several.where(F.col("around_it") <= TASK_SURROUNDINGS)).repartition("anchor").sortWithinPartitions("anchor")
+    usual = usual.mapInArrow(compared, "doc long, tie long, start int, stop int")
+    strings = with_text(several.where(F.col("around_it") > TASK_SURROUNDINGS)).withColumn("at", F.explode(F.sequence(F.lit(0), F.length("around") - LENGTH)))
+    strings = strings.select("doc", "tie", (F.col("start") + F.col("at")).alias("start"), F.substring("around", F.col("at") + 1, F.lit(LENGTH)).alias("string"))
     earliest = strings.groupBy("string").agg(F.min(place).alias("first"))
-    most = strings.join(earliest, "string").where(place != F.col("first")).select("doc_id", "tie", "start", (F.col("start") + LENGTH).alias("stop"))
+    most = strings.join(earliest, "string").where(place != F.col("first")).select("doc", "tie", "start", (F.col("start") + LENGTH).alias("stop"))
     return copies.union(usual).union(most)
 
 
@@ -171,18 +179,18 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     one. Different texts with the same doc_id count as two documents; whole rows
     that repeat count as one, which all of them show.
     """
-    names = docs.columns
-    body = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("text").alias("tie"), body.alias("body"))
-    found = repeated_ranges(keyed.where(F.length("body") >= LENGTH)).groupBy("doc_id", "tie").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("tie").alias("_tie"), F.col("ranges").alias("_ranges"))
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))) == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_tie"))
-    rows = docs.join(found, same, "left").select(*names, body.alias("_body"), "_ranges")
+    columns = docs.columns
+    names = ["text" if c == "text" else f"own_{i}" for i, c in enumerate(columns)]
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    keyed = docs.select(doc.alias("doc"), F.xxhash64("text").alias("tie"), *(F.col(c).alias(n) for c, n in zip(columns, names)))
+    ranges = repeated_ranges(keyed).groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    rows = keyed.join(ranges, ["doc", "tie"], "left").select(*keyed.columns, "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, starts, ends = [], [], []
-            for text, ranges in zip(batch.column("_body").to_pylist(), batch.column("_ranges")):
+            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges")):
+                text = (text or "").encode()
                 parts, opens, closes, at = [], [], [], 0
                 if ranges.is_valid:
                     first, last = (ranges.values.field(i).to_numpy() for i in range(2))
@@ -200,7 +208,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
                 starts.append(opens)
                 ends.append(closes)
             added = [pa.array(kept, pa.binary()), pa.array(starts, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *added], [*names, "kept", "starts", "ends"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *added], [*columns, "kept", "starts", "ends"])
 
     ranges = T.ArrayType(T.IntegerType())
     schema = T.StructType([*docs.schema.fields]).add("kept", "binary").add("starts", ranges).add("ends", ranges)
