@@ -22,7 +22,7 @@ from granary.llm.token_files import binaries
 from granary.llm.tokens import text_encoder
 
 # Documents whose remainders are packed together.
-GROUP_DOCUMENTS = 700
+GROUP_DOCUMENTS = 250
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:

@@ -82,9 +82,10 @@ class PieceEncoder:
         self._words = WordTable(self._encode)
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
-        # The library puts a blank before each text: leave out the word's own, or lead with a letter.
-        found = self.library.encode([w[1:] if w[0] == " " else "a" + w for w in words], num_threads=1)
-        return [np.array(ids if w[0] == " " else ids[len(self._lead) :], dtype=np.uint32) for w, ids in zip(words, found)]
+        # The library puts a blank before each text but an empty one: leave out the word's own, or lead with a letter.
+        led = [w == " " or w[0] != " " for w in words]
+        found = self.library.encode(["a" + w if a else w[1:] for w, a in zip(words, led)], num_threads=1)
+        return [np.array(ids[len(self._lead) :] if a else ids, dtype=np.uint32) for a, ids in zip(led, found)]
 
     def normalised(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text after the character map, and the source offset of each of its bytes and its end.

@@ -28,7 +28,7 @@ WORD = rf"{{0}}{LETTERS}+(?![^ \t-\r.,;:!?])|[.,;:!?]+(?![^ \t-\r])|{{0}}[^ \t-\
 WITH_SPACES = re.compile(WORD.format("[ ]?") + r"|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 WITHOUT_SPACES = re.compile(WORD.format(""))
 # Characters of cached words after which a worker starts a new cache.
-CACHE_CHARS = 8_000_000
+CACHE_CHARS = 14_000_000
 
 
 class WordTable(dict):
