@@ -4,6 +4,7 @@ from granary.functions.scalar import (
     bround_dec,
     clamp,
     first_non_empty,
+    fitting,
     is_integer_text,
     nonempty,
     risk_level,
@@ -16,6 +17,7 @@ __all__ = [
     "bround_dec",
     "clamp",
     "first_non_empty",
+    "fitting",
     "is_integer_text",
     "nonempty",
     "risk_level",

@@ -57,6 +57,13 @@ def is_integer_text(c: Column | str) -> Column:
     return to_int(c).isNotNull()
 
 
+def fitting(c: Column | str, kind: str, name: str | None = None) -> Column:
+    """Cast to a decimal type; a number outside its range stops the job instead of turning into NULL."""
+    name, c = name or c, _col(c)
+    cast = c.try_cast(kind)
+    return F.when(c.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"{name} does not fit its column"))).otherwise(cast)
+
+
 def clamp(c: Column, lo: float, hi: float) -> Column:
     """Clamp into [lo, hi]. Like SQL LEAST/GREATEST, a NULL input yields ``lo``."""
     return F.least(F.lit(hi), F.greatest(F.lit(lo), c))

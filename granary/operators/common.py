@@ -7,31 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast to every task. The country table is a
-# list of tracked countries (bounded by the number of countries in the world),
-# far below this; anything larger is left to a shuffle join.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def country_dim(countries: DataFrame) -> DataFrame:
-    """The country dimension marked for broadcast.
-
-    The table holds one row per tracked country, so its size is bounded by
-    the number of countries regardless of how much price data there is.
-    """
-    return F.broadcast(countries)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows, else return it as is.
-
-    Counts the rows first (one small job), so use it on inputs that are cheap
-    to count, such as aggregated or dimension tables.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def first_by_order(
     df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], last: bool = False

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.functions import bround_dec, clamp, first_non_empty, strip_ws, to_int
-from granary.operators.common import bounded_broadcast, first_by_order
+from granary.functions import bround_dec, clamp, first_non_empty, fitting, strip_ws, to_int
+from granary.operators.common import first_by_order
 
 # --------------------------------------------------------------------------- CSV prices
 
@@ -34,7 +34,7 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
     files = resources.filter(F.col("url").isNotNull()).select(
         F.col("url").alias("source_url"), F.col("country_code")
     )
-    rows = csv_rows.join(bounded_broadcast(files), "source_url", "inner")
+    rows = csv_rows.join(files, "source_url", "inner")
 
     month_num = to_int("mp_month")
     from_parts = F.when(
@@ -45,11 +45,11 @@ def price_csv_ingest(csv_rows: DataFrame, resources: DataFrame, min_year: int =
     # Year from characters 1-4 and month from 6-7, read as one calendar date so
     # the expression stays small wherever the optimizer repeats it.
     period = F.try_to_date(
-        F.concat(F.substring(date_txt, 1, 4), F.lit("-"), F.substring(date_txt, 6, 2), F.lit("-01")), "yyyy-MM-dd"
+        F.concat(F.substring(date_txt, 1, 4), F.lit("-"), F.trim(F.substring(date_txt, 6, 2)), F.lit("-01")), "yyyy-M-dd"
     )
 
     price_txt = strip_ws(first_non_empty("mp_price", "price"))
-    price = price_txt.try_cast("decimal(38,10)").try_cast(schemas.PRICE_DECIMAL)
+    price = fitting(price_txt.try_cast("decimal(38,10)"), schemas.PRICE_DECIMAL, "price")
 
     out = rows.select(
         "row_no",

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.functions import nonempty, to_int
-from granary.operators.common import country_dim, first_by_order
+from granary.functions import fitting, nonempty, to_int
+from granary.operators.common import first_by_order
 
 ARRIVAL_ORDER = ["fetched_at", "request_id", "page", "position"]
 _PRICE_REQUIRED = ["date", "mktName", "cmName", "umName", "currName"]
@@ -63,6 +63,7 @@ def price_batch(cands: DataFrame, countries: DataFrame) -> DataFrame:
     hi = F.trunc(F.to_date("fetched_at"), "month")
     batch = valid.select(
         time.alias("time"),
+        "obs_date",
         "country_code",
         F.col("mktName").alias("market_name"),
         F.col("cmName").alias("commodity"),
@@ -73,7 +74,7 @@ def price_batch(cands: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("ingested_at"),
         *ARRIVAL_ORDER,
     ).filter((F.col("time") >= lo) & (F.col("time") <= hi))
-    return batch.join(country_dim(countries.select("country_code")), "country_code", "left_semi")
+    return batch.join(countries.select("country_code"), "country_code", "left_semi")
 
 
 def typed_raw_prices(df: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def typed_raw_prices(df: DataFrame) -> DataFrame:
         "commodity",
         "unit",
         "currency",
-        F.col("price_local").try_cast(schemas.PRICE_DECIMAL).alias("price_local"),
-        F.col("price_usd").try_cast(schemas.PRICE_DECIMAL).alias("price_usd"),
+        fitting("price_local", schemas.PRICE_DECIMAL).alias("price_local"),
+        fitting("price_usd", schemas.PRICE_DECIMAL).alias("price_usd"),
         "ingested_at",
     )
 
@@ -128,6 +129,36 @@ def price_load_stats(price_pages: DataFrame, countries: DataFrame) -> DataFrame:
     return out.select("request_id", sub.alias("submitted"), ins.alias("inserted"), (sub - ins).alias("skipped"))
 
 
+def price_revisions(batch: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per monthly run, records that the raw load skips, and how far re-sent ones differ from the stored ones.
+
+    ``batch`` holds valid records inside their run's window and ``pages`` the
+    counted pages. A record counts as re-sent if another request stored its key
+    for the same day, unit and currency; a second collection in a month doesn't.
+    """
+    values = ["obs_date", "unit", "currency", "price_local", "price_usd", "request_id", "page", "position"]
+    stored = first_by_order(batch, schemas.RAW_PRICE_KEY, ARRIVAL_ORDER, values)
+    stored = stored.select(*schemas.RAW_PRICE_KEY, F.struct(*values).alias("stored"))
+    rows = batch.join(stored, schemas.RAW_PRICE_KEY).where(F.struct("request_id", "page", "position") != F.struct("stored.request_id", "stored.page", "stored.position"))
+    resent = F.col("request_id") != F.col("stored.request_id")
+    for c in ("obs_date", "unit", "currency"):
+        resent = resent & (F.col(c) == F.col("stored." + c))
+    price, before = fitting("price_local", schemas.PRICE_DECIMAL), fitting("stored.price_local", schemas.PRICE_DECIMAL, "price_local")
+    usd, usd_before = fitting("price_usd", schemas.PRICE_DECIMAL), fitting("stored.price_usd", schemas.PRICE_DECIMAL, "price_usd")
+    rows = rows.select(F.trunc(F.to_date("fetched_at"), "month").alias("run_date"), resent.alias("resent"), price.alias("price"), before.alias("before"), (~usd.eqNullSafe(usd_before)).alias("usd_differs"))
+    differs = ~F.col("price").eqNullSafe(F.col("before"))
+    change = F.abs(F.try_divide(F.col("price").cast("double"), F.col("before").cast("double")) - 1) * 100
+    runs = rows.groupBy("run_date").agg(
+        F.count("*").alias("skipped"),
+        F.count_if("resent").alias("resent"),
+        F.count_if(F.col("resent") & (differs | F.col("usd_differs"))).alias("revised"),
+        F.count_if(F.col("resent") & F.col("price").isNotNull() & F.col("before").isNull()).alias("filled"),
+        F.avg(F.when(F.col("resent") & differs, change)).alias("mean_change_pct"),
+    )
+    months = pages.select(F.trunc(F.to_date("fetched_at"), "month").alias("run_date")).distinct()
+    return months.join(runs, "run_date", "left").fillna(0, ["skipped", "resent", "revised", "filled"])
+
+
 # --------------------------------------------------------------------------- indicators
 
 
@@ -172,7 +203,7 @@ def valid_indicators(cands: DataFrame, countries: DataFrame) -> DataFrame:
         "requested_code",
         *ARRIVAL_ORDER,
     ).filter(F.col("indicator_code").isin(list(config.TRACKED_INDICATORS)))
-    return batch.join(country_dim(countries.select("country_code")), "country_code", "left_semi")
+    return batch.join(countries.select("country_code"), "country_code", "left_semi")
 
 
 def indicator_batch(cands: DataFrame, countries: DataFrame) -> DataFrame:
@@ -190,7 +221,7 @@ def typed_raw_indicators(df: DataFrame) -> DataFrame:
         "country_code",
         "indicator_code",
         "indicator_name",
-        F.col("value").try_cast(schemas.VALUE_DECIMAL).alias("value"),
+        fitting("value", schemas.VALUE_DECIMAL).alias("value"),
         "ingested_at",
     )
 

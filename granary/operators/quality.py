@@ -7,7 +7,9 @@ are global aggregates per source, so an empty source still yields its row.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,3 +222,29 @@ def check_recent_coverage(risk: DataFrame, as_of, countries: DataFrame | None =
             "country_code", F.coalesce(F.col("n_recent"), F.lit(0)).cast("bigint").alias("n_recent")
         )
     return recent.filter(F.col("n_recent") < minimum)
+
+
+def plain_names(names: pd.Series) -> pd.Series:
+    """Names in composed Unicode form, without outer white space and in lower case. Spark cannot compose."""
+    return names.map(lambda n: unicodedata.normalize("NFC", n).strip().lower(), na_action="ignore")
+
+
+def market_coverage(raw_prices: DataFrame, countries: DataFrame, markets: DataFrame) -> DataFrame:
+    """Known markets of each country and month that report prices, and reported ones that aren't known.
+
+    Markets that share a name count once. Every country has a row for each month
+    from the first to the last one in the prices.
+    """
+    plain_name = F.pandas_udf(plain_names, "string")
+    known = markets.select("country_code", plain_name("market_name").alias("name")).distinct()
+    reported = raw_prices.select(F.col("time").alias("period"), "country_code", "market_name").distinct()
+    reported = reported.select("period", "country_code", plain_name("market_name").alias("name")).distinct()
+    reported = reported.join(known.withColumn("is_known", F.lit(True)), ["country_code", "name"], "left")
+    counts = reported.groupBy("period", "country_code").agg(F.count("is_known").alias("markets_reporting"), F.count_if(F.col("is_known").isNull()).alias("markets_unknown"))
+    first, last = raw_prices.agg(F.min("time"), F.max("time")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    grid = countries.select("country_code", F.explode(months).alias("period"))
+    totals = known.groupBy("country_code").agg(F.count("*").alias("markets_known"))
+    rows = grid.join(totals, "country_code", "left").join(counts, ["period", "country_code"], "left").fillna(0)
+    share = F.try_divide(F.col("markets_reporting").cast("double"), F.col("markets_known"))
+    return rows.select("period", "country_code", "markets_known", "markets_reporting", "markets_unknown", share.alias("share_reporting"))

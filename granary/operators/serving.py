@@ -36,10 +36,9 @@ def in_range(col: str, start=None, end=None) -> Column:
 
 def check_years(start_year: int | None, end_year: int | None) -> None:
     """Reject year bounds outside the served range before any query runs."""
-    if start_year is not None and start_year < config.MIN_YEAR:
-        raise ValueError(f"start_year must be >= {config.MIN_YEAR}")
-    if end_year is not None and end_year > config.MAX_YEAR:
-        raise ValueError(f"end_year must be <= {config.MAX_YEAR}")
+    for name, year in (("start_year", start_year), ("end_year", end_year)):
+        if year is not None and not config.MIN_YEAR <= year <= config.MAX_YEAR:
+            raise ValueError(f"{name} must lie in {config.MIN_YEAR} to {config.MAX_YEAR}")
 
 
 def check_country(countries: DataFrame, country: str | None) -> None:
@@ -82,8 +81,14 @@ def indicators(macro: DataFrame, countries: DataFrame, start_year: int | None =
     ).orderBy("country_code", F.col("period").desc(), "indicator_code")
 
 
-def risk_scores(risk: DataFrame, start=None, end=None, country: str | None = None) -> DataFrame:
+def risk_scores(risk: DataFrame, countries: DataFrame, start=None, end=None, country: str | None = None) -> DataFrame:
     """Risk rows within the bounds with their level (from the rounded score), newest first."""
+    check_country(countries, country)
+    return _levelled(risk, start, end, country).orderBy("country_code", F.col("period").desc())
+
+
+def _levelled(risk: DataFrame, start=None, end=None, country: str | None = None) -> DataFrame:
+    """Risk rows within the bounds with their level, in no order."""
     check_dates(start, end)
     df = risk.filter(in_range("period", start, end))
     if country is not None:
@@ -95,7 +100,7 @@ def risk_scores(risk: DataFrame, start=None, end=None, country: str | None = Non
         "inflation_score",
         "risk_score",
         risk_level("risk_score").alias("risk_level"),
-    ).orderBy("country_code", F.col("period").desc())
+    )
 
 
 def compare_countries(risk: DataFrame, countries: DataFrame, start=None, end=None) -> DataFrame:
@@ -104,7 +109,7 @@ def compare_countries(risk: DataFrame, countries: DataFrame, start=None, end=Non
     The list is bounded by the months in range; a country without rows gets an
     empty list, not NULL.
     """
-    rows = risk_scores(risk, start, end)
+    rows = _levelled(risk, start, end)
     item = F.struct(
         "period",
         F.col("price_trend_score").cast("double").alias("price_trend_score"),
@@ -170,7 +175,7 @@ def _month_grid(countries: DataFrame, start, end) -> DataFrame:
     return countries.select("country_code", F.explode(months).alias("period"))
 
 
-def risk_series(risk: DataFrame, countries: DataFrame, start, end) -> DataFrame:
+def risk_series(risk: DataFrame, countries: DataFrame, start=None, end=None) -> DataFrame:
     """Scores aligned by month across countries, oldest first.
 
     One row per configured country and every month in range that occurs for
@@ -180,6 +185,10 @@ def risk_series(risk: DataFrame, countries: DataFrame, start, end) -> DataFrame:
     check_dates(start, end)
     rows = risk.filter(in_range("period", start, end))
     present = rows.select("period").distinct()
+    if start is None or end is None:
+        first, last = rows.agg(F.min("period"), F.max("period")).first()
+        # Without any row there is no month to show; one that is absent gives an empty grid.
+        start, end = start or first or end or dt.date(config.MIN_YEAR, 1, 1), end or last or start or dt.date(config.MIN_YEAR, 1, 1)
     grid = _month_grid(countries, start, end).join(present, "period", "left_semi")
     vals = rows.select(
         "period",
@@ -263,8 +272,9 @@ def commodity_series(price_mart: DataFrame, start=None, end=None, commodities: l
     if commodities is not None:
         df = df.filter(F.col("commodity").isin(commodities))
     else:
-        rank = F.dense_rank().over(Window.partitionBy("country_code").orderBy("commodity"))
-        df = df.withColumn("_r", rank).filter(F.col("_r") <= n_default).drop("_r")
+        names = df.select("country_code", "commodity").distinct()
+        rank = F.row_number().over(Window.partitionBy("country_code").orderBy("commodity"))
+        df = df.join(names.withColumn("_r", rank).filter(F.col("_r") <= n_default), ["country_code", "commodity"], "left_semi")
     series = Window.partitionBy("country_code", "commodity", "unit", "currency")
     return (
         df.withColumn("_n", F.count("avg_price_local").over(series))

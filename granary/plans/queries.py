@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from granary import config, schemas
 from granary.operators import direct, ingest, insights, marts, metrics, quality, serving
+from granary.plans import warehouse
 from granary.plans.context import Landed
 from granary.sources.landed import catalog_csv_resource as _catalog_csv_resource
+from granary.sources.landed import counted_price_pages
 
 AS_OF = dt.date(2026, 12, 1)
 AS_OF_TS = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -27,8 +29,8 @@ SERVING_START = dt.date(2024, 1, 1)
 
 
 def price_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw price table loaded from the landed price pages (first arrival per key wins)."""
-    return Landed(spark, data_dir).raw_prices
+    """Load the landed price pages into a new raw table and return it (first arrival per key wins)."""
+    return warehouse.load_prices(spark, data_dir, warehouse.store_root(spark, data_dir, "raw", fresh=True))
 
 
 def price_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +44,22 @@ def price_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.price_load_stats(ctx.price_pages, ctx.countries)
 
 
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly run, how many re-sent price records the first-arrival rule ignores and how far they differ."""
+    ctx = Landed(spark, data_dir)
+    pages = ctx.price_pages.join(counted_price_pages(ctx.price_pages), ["request_id", "page"], "left_semi")
+    return ingest.price_revisions(ctx.price_batch, pages)
+
+
+def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each country's known markets that report prices, by month."""
+    ctx = Landed(spark, data_dir)
+    return quality.market_coverage(ctx.raw_prices, ctx.countries, ctx.markets)
+
+
 def indicator_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw indicator table loaded from the landed indicator pages (first arrival per key wins)."""
-    return Landed(spark, data_dir).raw_indicators
+    """Load the landed indicator pages into a new raw table and return it (first arrival per key wins)."""
+    return warehouse.load_indicators(spark, data_dir, warehouse.store_root(spark, data_dir, "raw", fresh=True))
 
 
 def indicator_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,28 +112,8 @@ def risk_score_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2 history of the raw indicators over the monthly runs of the landed pages.
-
-    Run r loads every request fetched up to the end of month r. The raw load
-    keeps first arrivals, so a key's stored value never changes after its
-    first run: its history is one open version valid from the first of the
-    month in which its winning record was fetched.
-    ``granary.plans.warehouse.rebuild_indicator_history`` builds the same
-    history run by run with ``snapshot_scd2``.
-    """
-    ctx = Landed(spark, data_dir)
-    winners = ingest.first_indicator_arrivals(ctx.indicator_batch)
-    raw = ingest.typed_raw_indicators(winners)
-    return raw.select(
-        F.concat_ws("_", F.date_format("time", "yyyy-MM-dd"), "country_code", "indicator_code").alias("snap_id"),
-        "time",
-        "country_code",
-        "indicator_code",
-        "indicator_name",
-        "value",
-        F.trunc(F.to_date("ingested_at"), "month").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-    )
+    """Type 2 history of the raw indicators, built run by run in a new set of tables."""
+    return warehouse.rebuild_indicator_history(spark, data_dir, warehouse.store_root(spark, data_dir, "history", fresh=True))
 
 
 # --------------------------------------------------------------------------- direct path
@@ -208,7 +203,7 @@ def indicators_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_scores_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served risk scores with their level, 2024-01 to 2026-12."""
-    return serving.risk_scores(Landed(spark, data_dir).risk_mart, SERVING_START, AS_OF)
+    return serving.risk_scores(Landed(spark, data_dir).risk_mart, Landed(spark, data_dir).countries, SERVING_START, AS_OF)
 
 
 def compare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,9 +439,7 @@ def post_refresh_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ctx = Landed(spark, data_dir)
     store = TableStore(spark, store_root(spark, data_dir, "marts", fresh=True))
-    store.overwrite("price_mart", ctx.price_mart)
-    store.overwrite("macro_mart", ctx.macro_mart)
-    store.overwrite("risk_mart", ctx.risk_mart)
+    store.commit({"price_mart": ctx.price_mart, "macro_mart": ctx.macro_mart, "risk_mart": ctx.risk_mart})
     return data_tests(store, ctx.countries, AS_OF)
 
 

@@ -88,12 +88,14 @@ def load_raw(store: TableStore, name: str, winners: DataFrame, violations: DataF
     """
     n_bad = violations.count()
     if n_bad:
-        store.overwrite(f"{name}_violations", violations)
+        store.commit({f"{name}_violations": violations})
         if on_violation == "fail":
             raise ConstraintViolation(f"{n_bad} constraint violations in the {name} batch")
         if on_violation == "block":
             return {"table": name, "violations": n_bad, "inserted": 0, "blocked": True}
-    existing = store.read_or_empty(name, schema)
+    # Only the months of the batch can hold its keys, so only their folders are read.
+    span = winners.agg(F.min("time"), F.max("time")).first()
+    existing = store.read_or_empty(name, schema).where(F.col("time").between(*map(F.lit, span)))
     new_rows = tables.insert_if_absent(existing, winners.select(*schema.fieldNames()), keys)
     store.append(name, new_rows.select(*schema.fieldNames()), partition_by=["time"])
     return {"table": name, "violations": n_bad, "inserted": None, "blocked": False}
@@ -111,7 +113,23 @@ def update_history(store: TableStore, raw_indicators: DataFrame, run_date: dt.da
     )
     history = store.read_or_empty("indicator_history", HISTORY_SCHEMA)
     new = tables.snapshot_scd2(history, current, ["snap_id"], "value", run_date)
-    store.commit("indicator_history", new.select(*HISTORY_SCHEMA.fieldNames()))
+    applied = store.spark.createDataFrame([(run_date,)], "run date")
+    store.commit({"indicator_history": new.select(*HISTORY_SCHEMA.fieldNames()), "history_runs": applied})
+
+
+def apply_runs(store: TableStore, batch: DataFrame) -> None:
+    """Apply each calendar month of ``fetched_at`` that the history lacks, oldest first.
+
+    A run sees the raw table as it stood after its month: every request fetched
+    up to then, first arrival wins. Each run reads the stored history, so none
+    carries the lineage of those before it. The loop is over months, not rows.
+    """
+    staged = batch.withColumn("_run", F.trunc(F.to_date("fetched_at"), "month"))
+    last = store.read_or_empty("history_runs", T.StructType([T.StructField("run", T.DateType())])).agg(F.max("run")).first()[0]
+    runs = staged.select("_run").distinct().where(F.col("_run") > F.lit(last) if last else F.lit(True))
+    for (run,) in runs.orderBy("_run").collect():
+        upto = staged.filter(F.col("_run") <= F.lit(run))
+        update_history(store, ingest.typed_raw_indicators(ingest.first_indicator_arrivals(upto)), run)
 
 
 def data_tests(store: TableStore, countries: DataFrame, as_of: dt.date) -> DataFrame:
@@ -150,8 +168,7 @@ def refresh_monitoring(store: TableStore, as_of: dt.datetime) -> DataFrame:
         "monitoring_null_rates": quality.null_rates(raw_i, raw_p),
         "monitoring_row_counts": quality.row_counts(raw_i, raw_p),
     }
-    for name, df in views.items():
-        store.overwrite(name, df)
+    store.commit(views)
     parts = [store.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("view"), "rows") for n in views]
     out = parts[0]
     for p in parts[1:]:
@@ -171,8 +188,7 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
 
     # Stage each validated batch once: the constraint check and the load both
     # read the written batch instead of parsing the landed pages again.
-    store.overwrite("staged_price_batch", ctx.price_batch)
-    store.overwrite("staged_indicator_batch", ctx.indicator_batch)
+    store.commit({"staged_price_batch": ctx.price_batch, "staged_indicator_batch": ctx.indicator_batch})
     price_batch = store.read("staged_price_batch")
     indicator_batch = store.read("staged_indicator_batch")
     load_raw(
@@ -195,83 +211,47 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
     )
     raw_p = store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
     raw_i = store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)
-    views = {
-        "monitoring_freshness": quality.source_freshness({"raw_indicators": raw_i, "raw_prices": raw_p}, as_of),
-        "monitoring_null_rates": quality.null_rates(raw_i, raw_p),
-        "monitoring_row_counts": quality.row_counts(raw_i, raw_p),
-    }
-    for name, df in views.items():
-        store.overwrite(name, df)
-    parts = [store.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("view"), "rows") for n in views]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date, on_violation: str = "block") -> DataFrame:
-    """Run the whole monthly warehouse job into the tables under ``root``; return the risk mart.
-
-    Running it twice on the same landed pages leaves the same tables: raw
-    loads insert only unseen keys, the history ignores unchanged values, and
-    marts and views are rebuilt in full.
-    """
-    ctx = Landed(spark, data_dir)
-    store = TableStore(spark, root)
-
-    load_raw(
-        store,
-        "raw_prices",
-        ingest.typed_raw_prices(ingest.first_price_arrivals(ctx.price_batch)),
-        ingest.price_violations(ctx.price_batch),
-        schemas.RAW_PRICE_KEY,
-        RAW_PRICES_SCHEMA,
-        on_violation,
-    )
-    load_raw(
-        store,
-        "raw_indicators",
-        ingest.typed_raw_indicators(ingest.first_indicator_arrivals(ctx.indicator_batch)),
-        ingest.indicator_violations(ctx.indicator_batch),
-        schemas.RAW_INDICATOR_KEY,
-        RAW_INDICATORS_SCHEMA,
-        on_violation,
-    )
-    raw_p = store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
-    raw_i = store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)
 
     gate = quality.ingest_gate({"raw_indicators": raw_i, "raw_prices": raw_p}, as_of)
     failed = [r.source for r in gate.filter(~F.col("passed")).select("source").collect()]
     if failed:
         raise GateFailed(f"no recent rows in {', '.join(failed)}; transforms not run")
 
-    update_history(store, raw_i, as_of.replace(day=1))
+    apply_runs(store, indicator_batch)
 
     core_p = marts.core_prices(raw_p)
-    store.overwrite("price_mart", marts.prices_monthly(core_p))
-    store.overwrite("macro_mart", marts.indicator_yoy(marts.core_indicators(raw_i)))
-    store.overwrite("risk_mart", marts.risk_score_monthly(core_p, store.read("macro_mart")))
+    store.commit({"price_mart": marts.prices_monthly(core_p)})
+    store.commit({"macro_mart": marts.indicator_yoy(marts.core_indicators(raw_i))})
+    store.commit({"risk_mart": marts.risk_score_monthly(core_p, store.read("macro_mart"))})
 
     refresh_monitoring(store, dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc))
-    store.overwrite("data_tests", data_tests(store, ctx.countries, as_of))
+    store.commit({"data_tests": data_tests(store, ctx.countries, as_of)})
     return store.read("risk_mart")
 
 
 def rebuild_indicator_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Rebuild the indicator history run by run: one run per calendar month of ``fetched_at``.
-
-    Each run loads every request fetched up to the end of its month (first
-    arrival wins) and applies it to the history dated the first of that month.
-    The validated batch is written once; every run reads it and the previous
-    history version from storage, so no run carries the lineage of the ones
-    before it. The loop is over runs (months), never over data rows.
-    """
-    ctx = Landed(spark, data_dir)
+    """Bring the indicator history under ``root`` up to date, one run for each month of landed pages."""
     store = TableStore(spark, root)
-    store.overwrite("staged_indicator_batch", ctx.indicator_batch.withColumn("_run", F.trunc(F.to_date("fetched_at"), "month")))
-    staged = store.read("staged_indicator_batch")
-    runs = [r._run for r in staged.select("_run").distinct().orderBy("_run").collect()]
-    for run in runs:
-        upto = staged.filter(F.col("_run") <= F.lit(run))
-        update_history(store, ingest.typed_raw_indicators(ingest.first_indicator_arrivals(upto)), run)
+    store.commit({"staged_indicator_batch": Landed(spark, data_dir).indicator_batch})
+    apply_runs(store, store.read("staged_indicator_batch"))
     return store.read_or_empty("indicator_history", HISTORY_SCHEMA)
+
+
+def load_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Load the landed price pages into the raw table under ``root`` and return it."""
+    store = TableStore(spark, root)
+    store.commit({"staged_price_batch": Landed(spark, data_dir).price_batch})
+    batch = store.read("staged_price_batch")
+    winners = ingest.typed_raw_prices(ingest.first_price_arrivals(batch))
+    load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA, "report")
+    return store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
+
+
+def load_indicators(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Load the landed indicator pages into the raw table under ``root`` and return it."""
+    store = TableStore(spark, root)
+    store.commit({"staged_indicator_batch": Landed(spark, data_dir).indicator_batch})
+    batch = store.read("staged_indicator_batch")
+    winners = ingest.typed_raw_indicators(ingest.first_indicator_arrivals(batch))
+    load_raw(store, "raw_indicators", winners, ingest.indicator_violations(batch), schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA, "report")
+    return store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)

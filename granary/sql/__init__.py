@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
 
-Each ``.sql`` file reads the landed tables, or the raw tables named as views,
-and ``compose`` inlines the raw-table SQL as common table expressions so that
-every statement runs over the landed tables alone.
+Each ``.sql`` file reads the landed tables.
 """
 
 from __future__ import annotations
@@ -14,11 +12,3 @@ def load(name: str) -> str:
     """Text of ``<name>.sql`` without its comment lines."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-
-
-def compose(name: str, *views: str) -> str:
-    """``<name>.sql`` with the named ``.sql`` files inlined as CTEs of the same name."""
-    if not views:
-        return load(name)
-    ctes = ",\n".join(f"{v} AS (\n{load(v)}\n)" for v in views)
-    return f"WITH {ctes}\nSELECT * FROM (\n{load(name)}\n)"

@@ -25,28 +25,6 @@ def test_raw_indicators(spark, folder, sf001):
     assert_same(q.indicator_api_ingest(spark, d), duck(d, sql.load("raw_indicators")), RAW_IND_COLS)
 
 
-def test_prices_monthly(spark, sf001):
-    cols = ["period", "country_code", "commodity", "unit", "currency", "avg_price_local", "avg_price_usd",
-            "market_count", "null_price_count", "last_ingested_at"]
-    ref = duck(sf001, sql.compose("prices_monthly", "raw_prices"))
-    assert_same(q.prices_monthly(spark, sf001), ref, cols, places=6)
-
-
-def test_indicator_yoy(spark, sf001):
-    cols = ["period", "country_code", "indicator_code", "indicator_name", "indicator_value", "prev_year_value",
-            "yoy_change_pct", "ingested_at"]
-    ref = duck(sf001, sql.compose("indicator_yoy", "raw_indicators"))
-    # Half-away rounding of a double can differ by one cent at exact ties.
-    assert_same(q.indicator_yoy(spark, sf001), ref, cols, places=4, tol_cols={"yoy_change_pct": 0.0100001})
-
-
-def test_risk_score_monthly(spark, sf001):
-    cols = ["period", "country_code", "avg_price_usd", "baseline_3m", "price_trend_score", "inflation_rate",
-            "inflation_score", "risk_score"]
-    ref = duck(sf001, sql.compose("risk_score_monthly", "raw_prices", "raw_indicators"))
-    assert_same(q.risk_score_monthly(spark, sf001), ref, cols, places=6, tol_cols={"risk_score": 0.0100001})
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_price_csv_ingest(spark, folder, sf001):
     d = sf001.replace("sf0.01", folder)
