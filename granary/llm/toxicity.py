@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W_]+")
 # Labelled documents, at about most, that the model is fitted to.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 5_000
 FIT_DOCUMENTS = 1_500  # of these, for the weights of the field
 STEMS = (4, 5, 6)  # lengths of word beginnings, besides whole words
 MIN_DOCUMENTS = 4  # toxic documents that a picked beginning must explain
@@ -30,7 +31,7 @@ EXPLAINED = 3  # picked beginnings after which a toxic document counts as explai
 CACHED_WORDS = 400_000
 
 
-@functools.lru_cache(maxsize=CACHED_WORDS)
+@functools.lru_cache(maxsize=50_000)
 def beginnings(word: str) -> list[str]:
     """What a word is known by, longest first: the word itself and its stems."""
     word = word.lower()
@@ -133,7 +134,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     model = ToxicityModel(level=float(np.log(rate / (1 - rate))))
     if not 0 < toxic.sum() < len(toxic):
         return model
-    words = [WORDS.findall(text) for text in texts]
+    words = [list(map(sys.intern, WORDS.findall(text))) for text in texts]
     picked = distinguishing([set(w) for w in words], toxic)
     number = {b: i for i, b in enumerate(picked, 1)}
     known: dict[str, int] = {}
