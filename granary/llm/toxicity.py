@@ -10,6 +10,7 @@ score rests on the expected number of toxic words, by forward-backward.
 from __future__ import annotations
 
 import functools
+import pickle
 import re
 import sys
 from collections.abc import Iterator
@@ -193,8 +194,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropDuplicates(["doc_id"])
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    return fit([t or "" for t in rows["text"].to_pylist()], rows["toxic"].to_numpy().astype(np.int64))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("doc_id", "text", "toxic")
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        table = pa.Table.from_batches(held).sort_by("doc_id") if held else None
+        texts, toxic = ([t or "" for t in table["text"].to_pylist()], table["toxic"].to_numpy()) if held else ([], np.zeros(0))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, toxic.astype(np.int64)))], pa.binary())], ["model"])
+
+    # The sample is bounded, so one task can fit the model and spare the driver its texts.
+    return pickle.loads(rows.repartition(1).mapInArrow(fitted, "model binary").first()[0])
 
 
 def word_marginals(texts: list[str], weight: WordWeights, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
