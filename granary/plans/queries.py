@@ -472,7 +472,7 @@ def compare_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from granary.operators.tables import export_csv
     from granary.plans.warehouse import store_root
 
-    path = store_root(spark, data_dir, "exports") + "/compare_latest"
+    path = store_root(spark, data_dir, "exports", fresh=True) + "/compare_latest"
     df = serving.compare_latest(Landed(spark, data_dir).risk_mart, SERVING_START, AS_OF)
     export_csv(df.select(
         "country_code",
