@@ -150,7 +150,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     central = places.groupBy("id").agg(F.sum("members").alias("central"))
     places = stored(places.join(central, "id"), "central-places")
 
-    members = places.select("id").distinct()
+    # Written by themselves, the ids are small enough for Spark to send them to the texts rather than the reverse.
+    members = stored(places.select("id").distinct(), "candidate-ids")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
