@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.llm.common import stored
 from granary.llm.token_files import binaries
 from granary.llm.tokens import text_encoder
 
@@ -84,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int, n_documents: int) -> DataFrame:
     All other columns are kept. Offsets in a sequence start at 0 and leave no gap.
     """
     groups = max(1, n_documents // GROUP_DOCUMENTS)
-    numbered = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
+    # Written first: both branches below read the pieces, and texts must not be encoded twice.
+    numbered = stored(pieces.withColumn("sequence_id", F.monotonically_increasing_id()), "pieces")
     full = numbered.where(F.col("length") == capacity).withColumn("sequence_id", F.col("sequence_id") * 2).withColumn("offset", F.lit(0).cast("long"))
     rest = numbered.where(F.col("length") < capacity).withColumn("sequence_id", F.col("sequence_id") % groups)
 
