@@ -4,6 +4,8 @@ The notices are short, so an index of their fingerprints goes to every task.
 A fingerprint is the least hash among neighbouring runs of words. Where a
 document has one too, the document's words around it are aligned with the
 notice's within a band, which allows for words left out, added or changed.
+Only the words that tell a license from others, such as its name and version,
+must all be there, with none between them.
 """
 
 from __future__ import annotations
@@ -22,31 +24,82 @@ WINDOW = 2  # neighbouring runs of which one becomes a fingerprint
 BAND = 4  # words that the alignment may drift to either side
 MIN_COVERAGE = 0.75
 
-# Usual notices by SPDX identifier.
+# The variants of a license share most of their words. Those in braces tell it apart and must stand in a text as they are.
+BSD_HEAD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = (
+    f"{BSD_HEAD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "{Redistributions in binary form must reproduce} the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+MIT_HEAD = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+ISC_HEAD = "Permission to use, copy, modify, and/or {distribute this software for any purpose with or without fee} is hereby granted"
+
+
+def versioned(name: str, version: str) -> list[str]:
+    """Usual ways to write a license's name with its version."""
+    return [f"{name}, version {version}", f"{name}, v. {version}", f"{name} v{version}", f"{name} {version}"] if version else [name]
+
+
+def gnu_notices(title: str, short: str, version: str) -> list[str]:
+    names = [*versioned(f"GNU {title}", version), *versioned(f"GNU {short}", version)]
+    notices = [f"{start} the {{{name}}}." for name in names for start in ("Licensed under", "This work is licensed under")]
+    published = f"it under the terms of the {{GNU {title}}} as published by the Free Software Foundation"
+    return [*notices, f"{published}, either {{version {version}}} of the License" if version else published]
+
+
+def creative_commons_notices(terms: str, version: str) -> list[str]:
+    titles = {"BY": ["Attribution"], "NC": ["NonCommercial"], "SA": ["ShareAlike", "Share Alike"], "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"]}
+    names = [""]
+    for term in terms.split("-"):
+        names = [f"{name}-{title}".strip("-") for name in names for title in titles[term]]
+    if not version:
+        return [f"Licensed under {{CC {terms}}}.", *(f"This work is licensed under a {{Creative Commons {name} License}}." for name in names)]
+    kind = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+    notices = [f"This work is licensed under a Creative Commons {{{name} {version}}} {kind} License." for name in names]
+    return [f"Licensed under {{CC {terms} {version}}}.", *notices, *(f"This work is licensed under a Creative Commons {{{name} License {version}}}." for name in names)]
+
+
+# Usual notices by SPDX identifier; by its beginning where a notice leaves the variant or version open.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        '(the "Software"), to deal in the Software without restriction',
+        *(f"Licensed under the {{{name}}}." for name in versioned("Apache License", "2.0")),
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance with the License.',
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "Apache-1.1": [BSD_CLAUSES + " {The end-user documentation included with the redistribution}"],
+    "MIT": ["Released under the {MIT License}.", MIT_HEAD + "{to deal in the Software without restriction}"],
+    "MIT-0": [
+        "Released under the {MIT No Attribution License}.",
+        "Released under the {MIT-0 License}.",
+        MIT_HEAD + "{to deal in the Software without restriction}, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished {to do so. THE SOFTWARE IS PROVIDED}",
     ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "NCSA": [MIT_HEAD + "{to deal with the Software without restriction}"],
+    "BSD": ["Released under the {BSD License}.", f"{{{BSD_HEAD[:44]}}}{BSD_HEAD[44:]}"],
+    "BSD-2-Clause": [*(f"Released under the {{{name} License}}." for name in ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD")), BSD_CLAUSES],
+    "BSD-3-Clause": [
+        *(f"Released under the {{{name} License}}." for name in ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD")),
+        BSD_CLAUSES + " {Neither the name of} the copyright holder nor the names of its contributors",
+        BSD_CLAUSES + " {The name of the author may not be used} to endorse or promote products",
+        BSD_CLAUSES + " {The names of its contributors may not be used} to endorse or promote products",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "BSD-4-Clause": [BSD_CLAUSES + " {All advertising materials mentioning features or use} of this software must display the following acknowledgement"],
+    "MPL-2.0": [f"This Source Code Form is subject to the terms of the {{{name}}}." for name in versioned("Mozilla Public License", "2.0")],
+    "MPL-1.1": [f"The contents of this file are subject to the {{{name}}}" for name in versioned("Mozilla Public License", "1.1")],
+    "ISC": [ISC_HEAD],
+    "0BSD": [ISC_HEAD + '. {THE SOFTWARE IS PROVIDED} "AS IS"'],
+    "CC0-1.0": ["Licensed under {CC0 1.0}.", "This work is licensed under a Creative Commons {CC0 1.0} Universal License."],
+}
+GNU_LICENSES = [
+    ("GPL", "General Public License", ["", "1", "2", "3"]),
+    ("LGPL", "Lesser General Public License", ["", "2.1", "3"]),
+    ("LGPL", "Library General Public License", ["2"]),
+    ("AGPL", "Affero General Public License", ["", "3"]),
+]
+NOTICES |= {f"{short}-{float(version)}" if version else short: gnu_notices(title, short, version) for short, title, versions in GNU_LICENSES for version in versions}
+NOTICES |= {
+    f"CC-{terms}-{version}".strip("-"): creative_commons_notices(terms, version)
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0")
 }
 
 
@@ -81,19 +134,30 @@ def aligned(notice: list[int], words: list[int], shift: int) -> tuple[int, int,
     return top
 
 
+def stands_near(part: list[int], words: list[int], place: int) -> bool:
+    """Whether ``part`` is in ``words`` without a gap, as far from ``place`` as an alignment may drift."""
+    return any(words[j : j + len(part)] == part for j in range(max(0, place - BAND), place + BAND + 1))
+
+
 class NoticeIndex:
     """Notices as word numbers, and an index from each run of their words to its places."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self._numbers: dict[str, int] = {}
-        self._notices: list[tuple[str, list[int]]] = []
+        self._notices: list[tuple[str, list[int], list[tuple[int, list[int]]]]] = []
         self._places: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
         for name, texts in notices.items():
             for text in texts:
-                words = [self._numbers.setdefault(w, len(self._numbers) + 1) for w in WORDS.findall(text.lower())]
+                words: list[int] = []
+                telling = []  # places and words of the parts in braces
+                for i, part in enumerate(re.split("[{}]", text.lower())):
+                    own = [self._numbers.setdefault(w, len(self._numbers) + 1) for w in WORDS.findall(part)]
+                    if i % 2:
+                        telling.append((len(words), own))
+                    words += own
                 for i in fingerprints(words):
                     self._places[tuple(words[i : i + RUN])].append((len(self._notices), i))
-                self._notices.append((name, words))
+                self._notices.append((name, words, telling))
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, start and end (in characters) of each notice in a text, best first where they overlap."""
@@ -102,7 +166,9 @@ class NoticeIndex:
         places = {(n, j - i) for j in self._runs(words) for n, i in self._places.get(tuple(words[j : j + RUN]), ())}
         found = []
         for n, shift in places:
-            name, notice = self._notices[n]
+            name, notice, telling = self._notices[n]
+            if not all(stands_near(own, words, i + shift) for i, own in telling):
+                continue
             matched, first, last = aligned(notice, words, shift)
             if matched >= MIN_COVERAGE * len(notice):
                 found.append((-matched, -matched / len(notice), first, last, name))

@@ -11,7 +11,7 @@ import pytest
 
 from granary.llm.components import components
 from granary.llm.entropy import BlockCodec, scaled_frequencies
-from granary.llm.license_scan import find_licenses
+from granary.llm.license_scan import BSD_CLAUSES, NOTICES, NoticeIndex, find_licenses
 from granary.llm.near_duplicates import link_documents
 from granary.llm.packing import near_equal_windows, pack, token_pieces
 from granary.llm.phrase_fingerprints import fingerprint_documents
@@ -206,6 +206,29 @@ def test_license_notices_may_have_changed_words(spark, docs):
     assert find_licenses(docs).count() == 0
 
 
+def test_licenses_with_much_the_same_words_are_told_apart():
+    # Notices and prose made up for the test.
+    published = "under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License, or any later version"
+    clauses = BSD_CLAUSES.replace("{", "").replace("}", "")
+    expected = {
+        "it " + published.format("", "3"): ["GPL-3.0"],
+        "it " + published.format("Lesser", "3"): ["LGPL-3.0"],
+        "it " + published.format("Lesser", "2.1"): ["LGPL-2.1"],
+        "it " + published.format("Affero", "3"): ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        clauses + " This software is provided as is": ["BSD-2-Clause"],
+        clauses + " 3. Neither the name of the museum nor the names of its contributors may be used": ["BSD-3-Clause"],
+        "Released under the BSD License": ["BSD"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 3.0.": ["CC-BY-NC-SA-3.0"],
+        "The song was released under the old license": [],
+        "This work is licensed under the general rules of a public body, version 3": [],
+    }
+    index = NoticeIndex(NOTICES)
+    assert {text: [hit[0] for hit in index.find(text)] for text in expected} == expected
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
     rng = random.Random(7)
     base = prose(9, 150).split()
