@@ -25,9 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest doc_id."""
-    copies = link_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, that with the smallest doc_id.
+
+    Ids may repeat or be null, so each row is known by a number, which is written
+    once: numbering the rows anew could deal other numbers.
+    """
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    linked = link_documents(numbered.select(F.col("row").alias("doc_id"), "text")).where("doc_id <> component_id")
+    linked = stored(linked.select(F.col("doc_id").alias("row"), "component_id"), "linked-rows")
+    members = linked.union(linked.select("component_id", "component_id").distinct()).join(numbered.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row"))
+    copies = stored(members.join(kept, "row", "left_anti").select("row"), "near-copies")
+    return numbered.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import struct
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from granary.llm.components import components
 from granary.llm.entropy import BlockCodec, scaled_frequencies
 from granary.llm.license_scan import BSD_CLAUSES, NOTICES, NoticeIndex, find_licenses
@@ -254,6 +255,16 @@ def test_near_duplicates_match_all_pairs(spark, docs, empty):
     assert link_documents(empty).count() == 0
 
 
+def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
+    one, two, three, four = (prose(seed, 60) for seed in range(20, 24))
+    rows = [(1, one, "a"), (1, one, "a"), (None, two, None), (None, two, None), (3, three, "b"), (4, three + " more", "b"), (4, four, "b"), (None, three, "b"), (5, None, "c"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, one, "a"), (None, two, None), (3, three, "b"), (4, four, "b"), (5, None, "c"), (None, None, None)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_token_counts_take_the_best_split(docs):
     scores = {"a": -1.0, "b": -1.0, "ab": -1.5, "abc": -9.0, "c": -1.0}
     assert UnigramCounter(scores).counts(["abc", "ab", "abab", "", "é"]) == [2, 1, 2, 0, 2]
