@@ -3,7 +3,7 @@
 Unit vectors are projected on random normal directions and the projections are
 cut into steps. Vectors that agree in all steps of one table share a bucket,
 and the cosines of all pairs within a bucket decide. At the least cosine of
-0.93, a pair shares one of the tables' buckets with a chance of about 0.97,
+0.93, a pair shares one of the tables' buckets with a chance of over 0.99,
 closer pairs sooner.
 """
 
@@ -21,7 +21,7 @@ from granary.llm.components import components
 from granary.llm.groups import group_starts, in_chunks, whole_groups
 
 MIN_COSINE = 0.93
-TABLES = 18
+TABLES = 27
 PROJECTIONS = 8
 STEP = 1.5
 CHUNK_ROWS = 1000  # a larger bucket is compared in pairs of chunks of about this size

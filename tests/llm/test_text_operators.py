@@ -22,7 +22,7 @@ from granary.llm.suffixes import suffix_order
 from granary.llm.token_counts import UnigramCounter, count_tokens
 from granary.llm.token_files import read_token_files, write_token_files
 from granary.llm.toxicity import fit, marginals, score_toxicity, without_toxic
-from granary.llm.vector_duplicates import link_vectors
+from granary.llm.vector_duplicates import bucket_keys, link_vectors
 
 SCHEMA = "doc_id long, text string, score string, kept string"
 
@@ -288,6 +288,17 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i] == (0, i) for i in range(201, 206))
 
 
+def test_pairs_at_the_least_cosine_share_a_bucket():
+    rng = np.random.default_rng(5)
+    one, other = rng.standard_normal((2, 20_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    labels = np.zeros(len(one), dtype=int)
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
+    assert (bucket_keys(one, labels) == bucket_keys(near, labels)).any(axis=1).mean() > 0.99
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 101)], "a long, b long")
     found = {r.id: r.component for r in components(links).collect()}
