@@ -21,7 +21,7 @@ from granary.llm.sentence_pieces import CharacterMap, encode_pieces
 from granary.llm.suffixes import suffix_order
 from granary.llm.token_counts import UnigramCounter, count_tokens
 from granary.llm.token_files import read_token_files, write_token_files
-from granary.llm.toxicity import fit, marginals, score_toxicity, without_toxic
+from granary.llm.toxicity import fit, marginals, score_toxicity, train_toxicity, without_toxic
 from granary.llm.vector_duplicates import bucket_keys, link_vectors
 
 SCHEMA = "doc_id long, text string, score string, kept string"
@@ -138,6 +138,15 @@ def test_toxic_documents_are_found_and_dropped(spark, docs):
     assert fit(["a", "b"], np.zeros(2, dtype=int)).score(np.zeros(1))[0] < 0.5
 
 
+def test_rare_toxic_words_are_learned_from_eight_thousand_labels(spark):
+    # Made up for the test: "vile" is common in toxic texts, "gruesome" is in four of them.
+    rare = {500, 2500, 4500, 6500}
+    rows = [(i, "a " + ("gruesome" if i in rare else "vile" if i % 10 == 1 else "kind") + " person", int(i in rare or i % 10 == 1)) for i in range(8000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert model.weight("gruesome") > model.weight("kind")
+
+
 def test_blocks_decode_from_any_place():
     ids = (np.random.default_rng(2).zipf(1.3, 700_000) % 49_000).astype(np.uint32)
     codec = BlockCodec(scaled_frequencies(np.bincount(ids)))
