@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from granary.session import work_dir
 
-# Rows are whole documents here, so Arrow batches are kept to few rows.
+# Rows are whole documents here, so Arrow batches are kept to few rows and bytes. A
+# longer text makes a batch by itself.
 ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = "8m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with Arrow batches small enough for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -27,8 +27,11 @@ LETTERS = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f]"
 WORD = rf"{{0}}{LETTERS}+(?![^ \t-\r.,;:!?])|[.,;:!?]+(?![^ \t-\r])|{{0}}[^ \t-\r]+"
 WITH_SPACES = re.compile(WORD.format("[ ]?") + r"|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 WITHOUT_SPACES = re.compile(WORD.format(""))
-# Characters of cached words after which a worker starts a new cache.
-CACHE_CHARS = 14_000_000
+# Memory that a worker's table of words may take before it starts a new one, and
+# what a word takes besides its characters: the string, its number, its place in
+# the table and its ids.
+TABLE_BYTES = 90_000_000
+WORD_BYTES = 170
 
 
 class WordTable(dict):
@@ -43,7 +46,7 @@ class WordTable(dict):
     def _reset(self) -> None:
         self.clear()
         self._new: list[str] = []
-        self._chars = 0
+        self._bytes = 0
         self._rows = len(self._ends)
         self.flat = np.array(self._ends, dtype=np.uint32)
         self.lengths = np.ones(len(self._ends), dtype=np.int64)
@@ -52,7 +55,7 @@ class WordTable(dict):
         row = self[word] = self._rows
         self._rows += 1
         self._new.append(word)
-        self._chars += len(word)
+        self._bytes += WORD_BYTES + 2 * len(word)
         return row
 
     def ids(self, rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ class WordTable(dict):
         n = self.lengths[index]
         at = np.repeat(starts[index] - np.cumsum(n) + n, n) + np.arange(n.sum())
         ids = self.flat[at]
-        if self._chars > CACHE_CHARS:
+        if self._bytes > TABLE_BYTES:
             self._reset()
         return ids, n
 
@@ -91,9 +94,13 @@ class TextEncoder:
         self._words = WordTable(self._encode, [end_id])
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Words without white space share texts of up to 500 words."""
+        """Ids of each word. Words without white space share texts of up to 500 words.
+
+        Whole texts that stand as one word don't: their white space may merge with
+        what separates the words.
+        """
         found: list = [None] * len(words)
-        plain = [i for i, w in enumerate(words) if self._mark not in w and not w.isspace() and len(w) < 100]
+        plain = [i for i, w in enumerate(words) if len(w) < 100 and self._mark not in w and not w.isspace() and not UNSAFE.search(w)]
         groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
         joined = [self._between.join([words[i] for i in group]) for group in groups]
         for group, encoded in zip(groups, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
