@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.best_fit import pack_tightly, sequence_pieces
 from granary.llm.common import read_table, tokenizer_file
+from granary.llm.lexical_search import rank_documents
 from granary.llm.license_scan import find_licenses
 from granary.llm.near_duplicates import link_documents
 from granary.llm.packing import pack, token_pieces
@@ -18,6 +20,7 @@ from granary.llm.toxicity import score_toxicity, train_toxicity
 from granary.llm.vector_duplicates import link_vectors
 
 WINDOW_TOKENS = 1024
+SEQUENCE_TOKENS = 4096
 HELD_OUT_FOLD = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0"
 
 
@@ -78,3 +81,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.93 or more; one of each is kept."""
     return link_vectors(read_table(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in as few sequences of 4096 tokens as possible; only longer ones are cut."""
+    pieces = sequence_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
+    return pack_tightly(pieces, SEQUENCE_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    found = rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), "item_id", 10)
+    return found.withColumnRenamed("query_id", "item_id")
