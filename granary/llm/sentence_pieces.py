@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.tokens import WordTable
+from granary.llm.tokens import WordTable, in_a_row
 
 BLANK = "▁"  # stands for a blank in normalised text
 BYTE_PIECE = 6  # type number of pieces for single bytes in a model file
@@ -79,7 +79,7 @@ class PieceEncoder:
         stops = "" if any(re.search(r"[^\W\d_][.,;:!?]", p) for p in pieces) else ".,;:!?"
         self._split = re.compile(rf" *[^ {stops}]+|[{stops}]+| +[{stops}]*" if stops else r" *[^ ]+| +").findall
         self._lead = self.library.encode("a")
-        self._words = WordTable(self._encode)
+        self._words = WordTable(lambda words: in_a_row(self._encode(words)))
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
         # The library puts a blank before each text but an empty one: leave out the word's own, or lead with a letter.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.tokens import WordTable
+from granary.llm.tokens import WordTable, in_a_row
 
 WORDS = re.compile(r" *[^ .,;:!?]+|[.,;:!?]+| +")
 # Score of one byte of a character that no piece holds.
@@ -71,7 +71,7 @@ def ranked_scores(model_path: str) -> dict[str, float]:
 def word_counts(model_path: str) -> WordTable:
     """The worker's table of counted words for this model file."""
     counter = UnigramCounter(ranked_scores(model_path))
-    return WordTable(lambda words: [np.array([n], dtype=np.uint32) for n in counter.counts(words)])
+    return WordTable(lambda words: in_a_row([np.array([n], dtype=np.uint32) for n in counter.counts(words)]))
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -30,17 +30,27 @@ WITHOUT_SPACES = re.compile(WORD.format(""))
 # Memory that a worker's table of words may take before it starts a new one, and
 # what a word takes besides its characters: the string, its number, its place in
 # the table and its ids.
-TABLE_BYTES = 90_000_000
+TABLE_BYTES = 110_000_000
 WORD_BYTES = 170
 
 
+def in_a_row(arrays: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in one array, where those of each word start, and how many they are."""
+    lengths = np.fromiter(map(len, arrays), np.int64, len(arrays))
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *arrays]), np.cumsum(lengths) - lengths, lengths
+
+
 class WordTable(dict):
-    """Row numbers of words in a table of ids; an unknown word gets the next row."""
+    """Row numbers of words in a table of ids; an unknown word gets the next row.
+
+    ``encode`` gives the ids of a list of words in the form of ``in_a_row``. The
+    first rows hold one of ``ends`` each.
+    """
 
-    def __init__(self, encode, ends: Sequence[int] = ()):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], ends: Sequence[int] = ()):
         super().__init__()
         self._encode = encode
-        self._ends = list(ends)
+        self._ends = np.array(ends, dtype=np.uint32)
         self._reset()
 
     def _reset(self) -> None:
@@ -48,8 +58,8 @@ class WordTable(dict):
         self._new: list[str] = []
         self._bytes = 0
         self._rows = len(self._ends)
-        self.flat = np.array(self._ends, dtype=np.uint32)
-        self.lengths = np.ones(len(self._ends), dtype=np.int64)
+        self._flat = self._ends
+        self._starts, self._lengths = np.arange(self._rows), np.ones(self._rows, dtype=np.int64)
 
     def __missing__(self, word: str) -> int:
         row = self[word] = self._rows
@@ -61,15 +71,15 @@ class WordTable(dict):
     def ids(self, rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these rows in a row, and how many each row gave."""
         if self._new:
-            added = self._encode(self._new)
-            self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, added), np.int64, len(added))])
-            self.flat = np.concatenate([self.flat, *added], dtype=np.uint32)
+            flat, starts, lengths = self._encode(self._new)
+            self._starts = np.concatenate([self._starts, starts + len(self._flat)])
+            self._lengths = np.concatenate([self._lengths, lengths])
+            self._flat = np.concatenate([self._flat, flat])
             self._new = []
-        starts = np.cumsum(self.lengths) - self.lengths
         index = np.asarray(rows, dtype=np.int64)
-        n = self.lengths[index]
-        at = np.repeat(starts[index] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        ids = self.flat[at]
+        n = self._lengths[index]
+        at = np.repeat(self._starts[index] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        ids = self._flat[at]
         if self._bytes > TABLE_BYTES:
             self._reset()
         return ids, n
@@ -85,33 +95,52 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        drops_blanks = bool(spec["model"].get("end_of_word_suffix"))
-        self._split = (WITHOUT_SPACES if drops_blanks else WITH_SPACES).findall
-        # Stands between new words when many are encoded as one text.
-        self._mark = "\0" if drops_blanks else "\n"
-        self._between = " \0 " if drops_blanks else "\n"
+        suffix = spec["model"].get("end_of_word_suffix")
+        self._split = (WITHOUT_SPACES if suffix else WITH_SPACES).findall
+        # Words of letters alone are encoded as one text: their last piece has the
+        # suffix, or their first piece has the blank that came with them. The capital
+        # I with a dot is left out: in lower case its dot is a character by itself.
+        self._letters = re.compile(("" if suffix else " ") + f"(?!.*\u0130){LETTERS}{{1,99}}").fullmatch
+        self._blank = " " if suffix else ""
+        vocabulary = self._tokenizer.get_vocab()
+        self._edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._edge[[i for token, i in vocabulary.items() if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+        self._edge_is_last = bool(suffix)
+        # Stands after each word when others are encoded as one text.
+        self._mark, self._after = ("\0", " \0 ") if suffix else ("\n", "\n")
         self._mark_id = self._tokenizer.encode(self._mark, add_special_tokens=False).ids[0]
+        self._whole: set[str] = set()  # texts that stand as one word
         self._words = WordTable(self._encode, [end_id])
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Words without white space share texts of up to 500 words.
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the words, and where each starts and how many it has. Most words share texts of up to 500.
 
         Whole texts that stand as one word don't: their white space may merge with
         what separates the words.
         """
-        found: list = [None] * len(words)
-        plain = [i for i, w in enumerate(words) if len(w) < 100 and self._mark not in w and not w.isspace() and not UNSAFE.search(w)]
-        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-        joined = [self._between.join([words[i] for i in group]) for group in groups]
-        for group, encoded in zip(groups, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(encoded.ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self._mark_id).tolist()
-            for i, start, stop in zip(group, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)], strict=True):
-                found[i] = ids[start:stop]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, encoded in zip(rest, self._tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
-            found[i] = np.array(encoded.ids, dtype=np.uint32)
-        return found
+        letters, marked, alone = [], [], []
+        for i, w in enumerate(words):
+            if self._letters(w):
+                letters.append(i)
+            elif len(w) < 100 and self._mark not in w and not w.isspace() and w not in self._whole:
+                marked.append(i)
+            else:
+                alone.append(i)
+        self._whole.clear()
+        one, _, _ = in_a_row(self._ids([self._blank.join([words[i] for i in letters[at : at + 500]]) for at in range(0, len(letters), 500)]))
+        edges = np.flatnonzero(self._edge[one])
+        bounds = np.append(0, edges + 1) if self._edge_is_last else np.append(edges, len(one))
+        two, _, _ = in_a_row(self._ids(["".join([words[i] + self._after for i in marked[at : at + 500]]) for at in range(0, len(marked), 500)]))
+        marks = np.flatnonzero(two == self._mark_id)
+        three, own_starts, own = in_a_row(self._ids([words[i] for i in alone]))
+        starts, lengths = np.empty(len(words), dtype=np.int64), np.empty(len(words), dtype=np.int64)
+        starts[letters], lengths[letters] = bounds[:-1], np.diff(bounds)
+        starts[marked], lengths[marked] = len(one) + np.append(0, marks + 1)[:-1], np.diff(marks, prepend=-1) - 1
+        starts[alone], lengths[alone] = len(one) + len(two) + own_starts, own
+        return np.concatenate([one, two, three]), starts, lengths
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text.
@@ -122,8 +151,11 @@ class TextEncoder:
         ends = np.empty(len(texts), dtype=np.int64)
         row_of = self._words.__getitem__
         for i, text in enumerate(texts):
-            if text:
-                rows.extend(map(row_of, [text] if UNSAFE.search(text) else self._split(text)))
+            if text and UNSAFE.search(text):
+                self._whole.add(text)
+                rows.append(row_of(text))
+            elif text:
+                rows.extend(map(row_of, self._split(text)))
             ends[i] = len(rows)
             rows.append(0)
         ids, n = self._words.ids(rows)
@@ -131,6 +163,13 @@ class TextEncoder:
         return ids, np.diff(total, prepend=0)
 
 
+def largest_id(path: str) -> int:
+    """The largest id that a tokenizer file gives."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    return max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec.get("added_tokens", []))])
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str, end_id: int) -> TextEncoder:
     """The worker's encoder for this file; tasks of one worker share its word table."""
