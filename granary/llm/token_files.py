@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.common import new_folder
 from granary.llm.entropy import BlockCodec, scaled_frequencies
-from granary.llm.tokens import text_encoder
+from granary.llm.tokens import largest_id, text_encoder
 
 # Ids after which a block is closed; a longer document makes a longer block.
 BLOCK_IDS = 1 << 20
@@ -31,26 +31,26 @@ def binaries(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets.astype("<i8")), pa.py_buffer(ids)]).cast(pa.binary())
 
 
-def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """doc_id, n_tokens and ids (little-endian unsigned 32-bit) of each document."""
+def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """doc_id, n_tokens and ids of each document; ``kind`` is the numpy type of an id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path, end_id)
         for batch in batches:
             ids, n = encoder.encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), binaries(ids.astype("<u4"), n)], ["doc_id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), binaries(ids.astype(kind), n)], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs. The result is as long as the vocabulary, whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -64,15 +64,16 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
-    """Write the ids of ``docs`` under ``path``: ``frequencies`` and ``blocks``.
+    """Write the ids of ``docs`` under ``path``: ``frequencies``, ``blocks`` and where blocks start.
 
     A null text is an empty one, which has its end id alone. Rows with the same
     doc_id stand side by side, ordered by their ids; rows without one come first.
     """
     spark = docs.sparkSession
-    encoded_documents(docs, tokenizer_path, end_id).write.parquet(f"{path}/encoded")
+    kind = "<u2" if max(largest_id(tokenizer_path), end_id) < 1 << 16 else "<u4"
+    encoded_documents(docs, tokenizer_path, end_id, kind).write.parquet(f"{path}/encoded")
     encoded = spark.read.parquet(f"{path}/encoded")
-    frequencies = scaled_frequencies(count_ids(encoded))
+    frequencies = scaled_frequencies(count_ids(encoded, kind))
     spark.createDataFrame([(frequencies.astype("<i8").tobytes(),)], "frequencies binary").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +91,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                parts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                parts.append(np.frombuffer(ids.as_buffer(), kind))
                 held += len(parts[-1])
                 if held >= BLOCK_IDS:
                     yield closed()
@@ -101,16 +102,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ordered = encoded.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(blocks, "part int, block int, n_ids long, doc_ids array<long>, lengths array<long>, payload binary").write.parquet(f"{path}/blocks")
 
+    written = spark.read.parquet(f"{path}/blocks").select("part", "block", "n_ids")
+    # One row for each part, then running sums over parts and over the blocks of a part.
+    parts = written.groupBy("part").agg(F.sum("n_ids").alias("ids_in_part"))
+    parts = parts.select("part", (F.sum("ids_in_part").over(Window.orderBy("part")) - F.col("ids_in_part")).alias("part_start"))
+    starts = written.select("part", "block", (F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")).alias("in_part"))
+    starts = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("in_part")).alias("start"))
+    # A table by itself, a few bytes for each block: blocks need not be shuffled to meet it.
+    starts.write.parquet(f"{path}/starts")
+
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids of each document."""
     frequencies = np.frombuffer(spark.read.parquet(f"{path}/frequencies").first()[0], "<i8")
     blocks = spark.read.parquet(f"{path}/blocks")
-    # One row for each part, then running sums over parts and over the blocks of a part.
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("ids_in_part"))
-    parts = parts.select("part", (F.sum("ids_in_part").over(Window.orderBy("part")) - F.col("ids_in_part")).alias("part_start"))
-    starts = blocks.select("part", "block", (F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")).alias("in_part"))
-    starts = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("in_part")).alias("start"))
+    starts = spark.read.parquet(f"{path}/starts")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BlockCodec(frequencies)
