@@ -130,8 +130,8 @@ def distinguishing(documents: list[set[str]], toxic: np.ndarray) -> list[str]:
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit the model to labelled texts. Without labels of both kinds every score is the same."""
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    """Fit the model to labelled texts. Without labels of both kinds every score is the same, and low without any."""
+    rate = (toxic.sum() + 0.5) / (len(toxic) + 2)
     model = ToxicityModel(level=float(np.log(rate / (1 - rate))))
     if not 0 < toxic.sum() < len(toxic):
         return model
@@ -189,9 +189,10 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to a sample of about TRAINING_DOCUMENTS labelled documents, taken by a hash of their ids.
 
-    ``labels`` has doc_id and toxic (0 or 1; rows without either are left out).
+    ``labels`` has doc_id and toxic (0 or 1; rows without either are left out). A
+    document with both labels counts as toxic.
     """
-    labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropDuplicates(["doc_id"])
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("doc_id", "text", "toxic")
@@ -203,7 +204,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, toxic.astype(np.int64)))], pa.binary())], ["model"])
 
     # The sample is bounded, so one task can fit the model and spare the driver its texts.
-    return pickle.loads(rows.repartition(1).mapInArrow(fitted, "model binary").first()[0])
+    model = rows.repartition(1).mapInArrow(fitted, "model binary").first()
+    return pickle.loads(model[0]) if model else fit([], np.zeros(0, dtype=np.int64))
 
 
 def word_marginals(texts: list[str], weight: WordWeights, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
