@@ -19,6 +19,11 @@ WINDOW_TOKENS = 1024
 END_ID = 0
 
 
+def hidden_names(docs: DataFrame) -> DataFrame:
+    """The same columns, all but doc_id and text under names that no stage uses for its own."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"own_{i}" for i, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     return without_toxic(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
@@ -30,21 +35,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Ids may repeat or be null, so each row is known by a number, which is written
     once: numbering the rows anew could deal other numbers.
     """
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    own = hidden_names(docs)
+    numbered = stored(own.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     linked = link_documents(numbered.select(F.col("row").alias("doc_id"), "text")).where("doc_id <> component_id")
     linked = stored(linked.select(F.col("doc_id").alias("row"), "component_id"), "linked-rows")
     members = linked.union(linked.select("component_id", "component_id").distinct()).join(numbered.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = members.groupBy("component_id").agg(first.alias("row"))
     copies = stored(members.join(kept, "row", "left_anti").select("row"), "near-copies")
-    return numbered.join(copies, "row", "left_anti").select(docs.columns)
+    return numbered.join(copies, "row", "left_anti").select(own.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of a hundred bytes or more that came before."""
-    cut = without_repeats(docs, whole_characters=True)
+    own = hidden_names(docs)
+    cut = without_repeats(own, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    rows = cut.withColumn("text", text).select(own.columns).toDF(*docs.columns)
+    return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
