@@ -281,3 +281,8 @@ def indicator_violations(batch: DataFrame) -> DataFrame:
         ("range:value", F.abs("value") >= F.lit(10**11)),
     ]
     return _violations(batch, "raw_indicators", "indicator_code", None, rules)
+
+
+def blocks_load() -> F.Column:
+    """Whether a violation stops the load of its source. Over-long texts of prices are only recorded."""
+    return ~((F.col("source") == "raw_prices") & F.col("rule").startswith("length:"))

@@ -132,6 +132,11 @@ def risk_score_monthly(core: DataFrame, macro: DataFrame) -> DataFrame:
     joined = base.join(cpi, (base.country_code == cpi.country_code) & (F.year(base.period) == cpi.year), "left").drop(
         cpi.country_code, cpi.year
     )
+    return scored(joined)
+
+
+def scored(months: DataFrame, *keep: str) -> DataFrame:
+    """The risk mart's columns from avg_price_usd, baseline_3m and the year's inflation_rate, which may be NULL. Columns in ``keep`` stay."""
     ratio = F.try_divide(F.col("avg_price_usd"), F.col("baseline_3m"))
     trend = F.when(F.col("baseline_3m") == 0, F.lit(0.0)).otherwise(
         clamp((ratio - 1) * config.TREND_MULTIPLIER, 0.0, 100.0)
@@ -139,10 +144,11 @@ def risk_score_monthly(core: DataFrame, macro: DataFrame) -> DataFrame:
     infl = clamp(F.coalesce(F.col("inflation_rate"), F.lit(0)) * config.INFLATION_MULTIPLIER, 0, 100)
     risk = config.TREND_WEIGHT * F.col("price_trend_score") + config.INFLATION_WEIGHT * F.col("inflation_score")
     return (
-        joined.withColumn("price_trend_score", trend.cast("double"))
+        months.withColumn("price_trend_score", trend.cast("double"))
         .withColumn("inflation_score", infl.cast("double"))
         .withColumn("risk_score", round_dec(risk, 2).cast(schemas.SCORE_DECIMAL))
         .select(
+            *keep,
             "period",
             "country_code",
             "avg_price_usd",

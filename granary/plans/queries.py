@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.operators import direct, ingest, insights, marts, metrics, quality, serving
+from granary.operators import direct, early_warning, exchange, ingest, insights, marts, metrics, quality, serving
 from granary.plans import warehouse
 from granary.plans.context import Landed
 from granary.sources.landed import catalog_csv_resource as _catalog_csv_resource
@@ -116,6 +116,24 @@ def indicator_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rebuild_indicator_history(spark, data_dir, warehouse.store_root(spark, data_dir, "history", fresh=True))
 
 
+def indicator_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions opened and closed per run and indicator where revisions overwrite the value, in a new set of tables."""
+    return warehouse.overwritten_indicator_history(spark, data_dir, warehouse.store_root(spark, data_dir, "history", fresh=True))
+
+
+def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's risk score when it first appeared against its score now that late data has arrived."""
+    root = warehouse.store_root(spark, data_dir, "backtest", fresh=True)
+    prices, indicators = warehouse.load_prices(spark, data_dir, root), warehouse.load_indicators(spark, data_dir, root)
+    risk = marts.risk_score_monthly(marts.core_prices(prices), marts.indicator_yoy(marts.core_indicators(indicators)))
+    return early_warning.early_warning_backtest(prices, indicators, risk)
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications of high and critical risk that the monthly runs send, once per country and month."""
+    return warehouse.alert_outbox(spark, data_dir, warehouse.store_root(spark, data_dir, "alerts", fresh=True))
+
+
 # --------------------------------------------------------------------------- direct path
 
 
@@ -124,6 +142,12 @@ def prices_monthly_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landed(spark, data_dir).direct_prices_monthly
 
 
+def direct_prices_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-path monthly prices in dollars, at the exchange rates that the price API implies."""
+    ctx = Landed(spark, data_dir)
+    return exchange.direct_prices_usd(ctx.direct_prices_monthly, ctx.raw_prices, ctx.countries)
+
+
 def commodity_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-commodity trend score against the three preceding observed months."""
     return Landed(spark, data_dir).commodity_trends
@@ -399,17 +423,12 @@ def request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monthly warehouse job for 2026-12-01 into a new folder; returns the risk mart.
-
-    The landed market-price records include market names longer than the raw
-    table's declared 100 characters, so constraint violations are recorded
-    next to the raw table and the load goes on (``on_violation="report"``).
-    """
+    """The whole monthly warehouse job for 2026-12-01 into a new folder; returns the risk mart."""
     from granary.plans.warehouse import store_root
     from granary.plans.warehouse import warehouse_monthly_refresh as run
 
     root = store_root(spark, data_dir, "warehouse", fresh=True)
-    return run(spark, data_dir, root, AS_OF, on_violation="report")
+    return run(spark, data_dir, root, AS_OF)
 
 
 def monitoring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,9 +445,9 @@ def monitoring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Landed(spark, data_dir)
     store = TableStore(spark, store_root(spark, data_dir, "monitoring", fresh=True))
     load_raw(store, "raw_prices", ctx.raw_prices, ingest.price_violations(ctx.price_batch),
-             schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA, "report")
+             schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA)
     load_raw(store, "raw_indicators", ctx.raw_indicators, ingest.indicator_violations(ctx.indicator_batch),
-             schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA, "report")
+             schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA)
     return refresh_monitoring(store, AS_OF_TS)
 
 

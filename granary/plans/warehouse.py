@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary import schemas
+from granary.functions import fitting
 from granary.operators import ingest, marts, quality, tables
+from granary.operators.common import first_by_order
+from granary.operators.early_warning import run_alerts
+from granary.operators.history import extend_history, history_changes
 from granary.plans.context import Landed
 from granary.session import work_dir
 from granary.sources.store import TableStore
@@ -60,6 +64,19 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+RUNS_SCHEMA = T.StructType([T.StructField("run", T.DateType())])
+OUTBOX_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("period", T.DateType()),
+        T.StructField("risk_score", T.DecimalType(6, 2)),
+        T.StructField("risk_level", T.StringType()),
+        T.StructField("change", T.DecimalType(7, 2)),
+    ]
+)
+
+
 class ConstraintViolation(RuntimeError):
     """A raw batch breaks the raw table's declared constraints."""
 
@@ -79,57 +96,60 @@ def store_root(spark: SparkSession, data_dir: str, kind: str, fresh: bool = Fals
     return f"{work_dir(spark)}/granary/{kind}/{tag}{suffix}"
 
 
-def load_raw(store: TableStore, name: str, winners: DataFrame, violations: DataFrame, keys: list[str], schema: T.StructType, on_violation: str = "block") -> dict:
+def load_raw(store: TableStore, name: str, winners: DataFrame, violations: DataFrame, keys: list[str], schema: T.StructType) -> None:
     """Check a raw batch, then append the keys the table lacks.
 
-    ``on_violation``: ``"block"`` skips this source's load when any row breaks
-    a constraint, ``"fail"`` raises, ``"report"`` records the violations next
-    to the table and loads anyway. Returns counts of the load.
+    All violations of the batch are recorded in ``<name>_violations``. Over-long texts
+    of prices are loaded all the same. Any other violation, also in a record that
+    would not be stored, raises before the raw table is touched.
     """
-    n_bad = violations.count()
-    if n_bad:
-        store.commit({f"{name}_violations": violations})
-        if on_violation == "fail":
-            raise ConstraintViolation(f"{n_bad} constraint violations in the {name} batch")
-        if on_violation == "block":
-            return {"table": name, "violations": n_bad, "inserted": 0, "blocked": True}
+    store.commit({f"{name}_violations": violations})
+    blocking = store.read(f"{name}_violations").where(ingest.blocks_load()).groupBy("rule").count().collect()
+    if blocking:
+        rules = ", ".join(f"{r['count']} of {r['rule']}" for r in sorted(blocking))
+        raise ConstraintViolation(f"the {name} batch breaks constraints and was not loaded: {rules}")
     # Only the months of the batch can hold its keys, so only their folders are read.
     span = winners.agg(F.min("time"), F.max("time")).first()
     existing = store.read_or_empty(name, schema).where(F.col("time").between(*map(F.lit, span)))
     new_rows = tables.insert_if_absent(existing, winners.select(*schema.fieldNames()), keys)
     store.append(name, new_rows.select(*schema.fieldNames()), partition_by=["time"])
-    return {"table": name, "violations": n_bad, "inserted": None, "blocked": False}
-
-
-def update_history(store: TableStore, raw_indicators: DataFrame, run_date: dt.date) -> None:
-    """Apply one run to the indicator history (type 2) and commit the new version."""
-    current = raw_indicators.select(
-        F.concat_ws("_", F.date_format("time", "yyyy-MM-dd"), "country_code", "indicator_code").alias("snap_id"),
-        "time",
-        "country_code",
-        "indicator_code",
-        "indicator_name",
-        "value",
-    )
-    history = store.read_or_empty("indicator_history", HISTORY_SCHEMA)
-    new = tables.snapshot_scd2(history, current, ["snap_id"], "value", run_date)
-    applied = store.spark.createDataFrame([(run_date,)], "run date")
-    store.commit({"indicator_history": new.select(*HISTORY_SCHEMA.fieldNames()), "history_runs": applied})
 
 
-def apply_runs(store: TableStore, batch: DataFrame) -> None:
-    """Apply each calendar month of ``fetched_at`` that the history lacks, oldest first.
+def run_of(column: str) -> F.Column:
+    """Monthly runs are known by the first of their month."""
+    return F.trunc(F.to_date(column), "month")
 
-    A run sees the raw table as it stood after its month: every request fetched
-    up to then, first arrival wins. Each run reads the stored history, so none
-    carries the lineage of those before it. The loop is over months, not rows.
+
+def new_runs(store: TableStore, name: str, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those of ``runs`` (run) that the table has not seen, and all runs it will have seen after them."""
+    applied = store.read_or_empty(f"{name}_runs", RUNS_SCHEMA)
+    last = applied.agg(F.max("run")).first()[0]
+    new = runs.select("run").distinct().where(F.col("run") > F.lit(last) if last else F.lit(True))
+    return new, applied.union(new)
+
+
+def apply_runs(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Bring a type 2 history up to date with all runs that it lacks, in one pass.
+
+    ``rows`` are raw indicators with ``run``: what each run left of the keys it touched.
     """
-    staged = batch.withColumn("_run", F.trunc(F.to_date("fetched_at"), "month"))
-    last = store.read_or_empty("history_runs", T.StructType([T.StructField("run", T.DateType())])).agg(F.max("run")).first()[0]
-    runs = staged.select("_run").distinct().where(F.col("_run") > F.lit(last) if last else F.lit(True))
-    for (run,) in runs.orderBy("_run").collect():
-        upto = staged.filter(F.col("_run") <= F.lit(run))
-        update_history(store, ingest.typed_raw_indicators(ingest.first_indicator_arrivals(upto)), run)
+    snap_id = F.concat_ws("_", F.date_format("time", "yyyy-MM-dd"), "country_code", "indicator_code")
+    new, applied = new_runs(store, name, rows)
+    values = rows.join(new, "run", "left_semi").select(snap_id.alias("snap_id"), "time", "country_code", "indicator_code", "indicator_name", "value", "run")
+    history = store.read_or_empty(name, HISTORY_SCHEMA)
+    store.commit({name: extend_history(history, values, "snap_id", "value"), f"{name}_runs": applied})
+
+
+def first_arrivals_by_run(batch: DataFrame) -> DataFrame:
+    """The raw indicators with the run that stored them. They never change after it."""
+    return ingest.typed_raw_indicators(ingest.first_indicator_arrivals(batch)).withColumn("run", run_of("ingested_at"))
+
+
+def last_arrivals_by_run(batch: DataFrame) -> DataFrame:
+    """What each run leaves of the keys it touches in a table whose values are overwritten by every arrival."""
+    staged = batch.withColumn("run", run_of("fetched_at"))
+    last = first_by_order(staged, [*schemas.RAW_INDICATOR_KEY, "run"], ingest.ARRIVAL_ORDER, ["indicator_name", "value", "ingested_at"], last=True)
+    return last.select("run", "time", "country_code", "indicator_code", "indicator_name", fitting("value", schemas.VALUE_DECIMAL).alias("value"))
 
 
 def data_tests(store: TableStore, countries: DataFrame, as_of: dt.date) -> DataFrame:
@@ -176,7 +196,7 @@ def refresh_monitoring(store: TableStore, as_of: dt.datetime) -> DataFrame:
     return out
 
 
-def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date, on_violation: str = "block") -> DataFrame:
+def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date) -> DataFrame:
     """Run the whole monthly warehouse job into the tables under ``root``; return the risk mart.
 
     Running it twice on the same landed pages leaves the same tables: raw
@@ -198,7 +218,6 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
         ingest.price_violations(price_batch),
         schemas.RAW_PRICE_KEY,
         RAW_PRICES_SCHEMA,
-        on_violation,
     )
     load_raw(
         store,
@@ -207,7 +226,6 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
         ingest.indicator_violations(indicator_batch),
         schemas.RAW_INDICATOR_KEY,
         RAW_INDICATORS_SCHEMA,
-        on_violation,
     )
     raw_p = store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
     raw_i = store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)
@@ -217,7 +235,7 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
     if failed:
         raise GateFailed(f"no recent rows in {', '.join(failed)}; transforms not run")
 
-    apply_runs(store, indicator_batch)
+    apply_runs(store, "indicator_history", first_arrivals_by_run(indicator_batch))
 
     core_p = marts.core_prices(raw_p)
     store.commit({"price_mart": marts.prices_monthly(core_p)})
@@ -230,10 +248,10 @@ def warehouse_monthly_refresh(spark: SparkSession, data_dir: str, root: str, as_
 
 
 def rebuild_indicator_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Bring the indicator history under ``root`` up to date, one run for each month of landed pages."""
+    """Bring the indicator history under ``root`` up to date with the runs of all landed pages."""
     store = TableStore(spark, root)
     store.commit({"staged_indicator_batch": Landed(spark, data_dir).indicator_batch})
-    apply_runs(store, store.read("staged_indicator_batch"))
+    apply_runs(store, "indicator_history", first_arrivals_by_run(store.read("staged_indicator_batch")))
     return store.read_or_empty("indicator_history", HISTORY_SCHEMA)
 
 
@@ -243,7 +261,7 @@ def load_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     store.commit({"staged_price_batch": Landed(spark, data_dir).price_batch})
     batch = store.read("staged_price_batch")
     winners = ingest.typed_raw_prices(ingest.first_price_arrivals(batch))
-    load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA, "report")
+    load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA)
     return store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
 
 
@@ -253,5 +271,42 @@ def load_indicators(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     store.commit({"staged_indicator_batch": Landed(spark, data_dir).indicator_batch})
     batch = store.read("staged_indicator_batch")
     winners = ingest.typed_raw_indicators(ingest.first_indicator_arrivals(batch))
-    load_raw(store, "raw_indicators", winners, ingest.indicator_violations(batch), schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA, "report")
+    load_raw(store, "raw_indicators", winners, ingest.indicator_violations(batch), schemas.RAW_INDICATOR_KEY, RAW_INDICATORS_SCHEMA)
     return store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA)
+
+
+def overwritten_indicator_history(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Keep the history of indicators whose revisions overwrite the value, and report each run's changes to it.
+
+    Runs that the history under ``root`` has seen are not applied again.
+    """
+    store = TableStore(spark, root)
+    store.commit({"staged_indicator_batch": Landed(spark, data_dir).indicator_batch})
+    rows = last_arrivals_by_run(store.read("staged_indicator_batch"))
+    apply_runs(store, "overwritten_history", rows)
+    touched = rows.select(F.col("run").alias("run_date"), "indicator_code").distinct()
+    return history_changes(store.read("overwritten_history"), touched, "indicator_code", "value")
+
+
+def send_alerts(store: TableStore, runs: DataFrame) -> DataFrame:
+    """Add to the outbox what the runs it has not seen would send, and return the outbox.
+
+    A country's month is sent once. What was sent stays as it was, also when late
+    data changes the score. The outbox and the list of runs are replaced together,
+    so a job that stops in between can be repeated.
+    """
+    new, applied = new_runs(store, "alert_outbox", runs)
+    sent = store.read_or_empty("alert_outbox", OUTBOX_SCHEMA)
+    alerts = run_alerts(store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA), store.read_or_empty("raw_indicators", RAW_INDICATORS_SCHEMA), new)
+    alerts = alerts.join(sent, ["country_code", "period"], "left_anti").select(*OUTBOX_SCHEMA.fieldNames())
+    store.commit({"alert_outbox": sent.union(alerts), "alert_outbox_runs": applied})
+    return store.read("alert_outbox", OUTBOX_SCHEMA)
+
+
+def alert_outbox(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Load the landed pages into the tables under ``root``, then fill the outbox run by run."""
+    load_prices(spark, data_dir, root)
+    load_indicators(spark, data_dir, root)
+    ctx = Landed(spark, data_dir)
+    runs = ctx.price_pages.select(run_of("fetched_at").alias("run")).union(ctx.indicator_pages.select(run_of("fetched_at")))
+    return send_alerts(TableStore(spark, root), runs)

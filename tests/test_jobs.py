@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from granary.plans import queries as q
 from granary.plans.publish import direct_price_refresh, publish_marts_sync
 from granary.plans.warehouse import (
     RAW_PRICES_SCHEMA,
-    GateFailed,
+    ConstraintViolation,
+    load_indicators,
+    load_prices,
     warehouse_monthly_refresh,
 )
 from granary.sources.store import TableStore
@@ -24,11 +29,11 @@ def _same(a, b):
 
 def test_warehouse_refresh_is_idempotent(spark, sf0001):
     root = tempfile.mkdtemp(prefix="granary-wh-")
-    first = warehouse_monthly_refresh(spark, sf0001, root, dt.date(2026, 12, 1), on_violation="report")
+    first = warehouse_monthly_refresh(spark, sf0001, root, dt.date(2026, 12, 1))
     first_rows = first.collect()
     store = TableStore(spark, root)
     n_raw = store.read("raw_prices", RAW_PRICES_SCHEMA).count()
-    second = warehouse_monthly_refresh(spark, sf0001, root, dt.date(2026, 12, 1), on_violation="report")
+    second = warehouse_monthly_refresh(spark, sf0001, root, dt.date(2026, 12, 1))
     assert sorted(first_rows) == sorted(second.collect())
     assert store.read("raw_prices", RAW_PRICES_SCHEMA).count() == n_raw
     assert _same(second, q.risk_score_monthly(spark, sf0001))
@@ -38,11 +43,50 @@ def test_warehouse_refresh_is_idempotent(spark, sf0001):
     assert tests["score_bounds"] == "pass" and tests["not_null"] == "pass"
 
 
-def test_blocked_price_load_stops_the_transforms(spark, sf001):
-    root = tempfile.mkdtemp(prefix="granary-wh-")
-    # The landed prices include over-long market names, so a blocking check leaves the price table empty.
-    with pytest.raises(GateFailed):
-        warehouse_monthly_refresh(spark, sf001, root, dt.date(2026, 12, 1), on_violation="block")
+def landed(folder: str, source: str, table: str, change) -> str:
+    """A folder with one landed table changed row by row, and the countries."""
+    for name in ("countries", table):
+        rows = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        if name == table:
+            rows = pa.Table.from_pylist([change(r) for r in rows.to_pylist()], rows.schema)
+        pq.write_table(rows, os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_a_price_out_of_range_stops_the_load_even_if_it_was_sent_again(spark, sf0001, tmp_path):
+    pages = pq.read_table(os.path.join(sf0001, "price_pages.parquet")).to_pylist()
+    last = max(pages, key=lambda r: (r["fetched_at"], r["request_id"], r["page"] == 1))["request_id"]
+
+    def change(row: dict) -> dict:
+        page = json.loads(row["body"])
+        if row["request_id"] == last and page["records"]:
+            page["records"].append({**page["records"][0], "price": 10**9})
+        return {**row, "body": json.dumps(page)}
+
+    root = str(tmp_path / "tables")
+    with pytest.raises(ConstraintViolation, match="range:price_local"):
+        load_prices(spark, landed(str(tmp_path), sf0001, "price_pages", change), root)
+    assert TableStore(spark, root).read("raw_prices") is None
+
+
+def test_an_overlong_indicator_name_stops_the_load(spark, sf0001, tmp_path):
+    def change(row: dict) -> dict:
+        meta, records = json.loads(row["body"])
+        for record in records or []:
+            record["indicator"]["value"] = "x" * 300
+        return {**row, "body": json.dumps([meta, records])}
+
+    root = str(tmp_path / "tables")
+    with pytest.raises(ConstraintViolation, match="length:indicator_name"):
+        load_indicators(spark, landed(str(tmp_path), sf0001, "indicator_pages", change), root)
+    assert TableStore(spark, root).read("raw_indicators") is None
+
+
+def test_overlong_price_texts_are_recorded_and_loaded(spark, sf001, tmp_path):
+    raw = load_prices(spark, sf001, str(tmp_path))
+    recorded = {r.rule for r in TableStore(spark, str(tmp_path)).read("raw_prices_violations").collect()}
+    assert recorded == {"length:market_name"}
+    assert raw.where("length(market_name) > 100").count() > 0
 
 
 def test_direct_refresh_is_idempotent(spark, sf0001):
