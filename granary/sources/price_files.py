@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +10,45 @@ CELLS = [
     "date", "mp_year", "mp_month", "cm_name", "cmName", "mkt_name", "mktName",
     "um_name", "umName", "cur_name", "currName", "mp_price", "price",
 ]
+# Columns read from each file. Exports have about 20.
+WIDTH = 100
+
+
+def plain_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it for the files it reads, without scheme and host."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toUri().getRawPath().rstrip("/")
 
 
 def read_price_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """Cells of headed UTF-8 CSV files, with or without a byte order mark, for ``price_csv_ingest``.
+    """Cells of headed UTF-8 CSV files, with or without a byte order mark.
 
-    ``files`` maps the URL that the catalogue names to the path of its download.
-    Returns source_url, row_no (unique, ascending in file order) and one string
-    column for each known heading: NULL where a file lacks it or the cell is
-    empty. Other columns are not read.
+    ``files`` maps the URL that the catalogue names to the path of its download, a
+    file or a folder that holds one. Returns source_url, line_no (the record's
+    place in its file, from 1 after the header) and one string column for each
+    known heading: NULL where the file lacks it, else the text as it stands, which
+    may be empty or hold line breaks (\\n in files whose lines end in \\r\\n). Other
+    columns are not read. Files without a known heading give no rows.
+
+    One job reads all files. Each file's first record names its columns, and all
+    its records are told apart by their numbers within the task that reads it,
+    since a file whose texts may hold line breaks is read by one task.
     """
+    schema = "source_url string, line_no long, " + ", ".join(f"{c} string" for c in CELLS)
     if not files:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["source_url", *CELLS])).select("source_url", F.lit(0).cast("long").alias("row_no"), *CELLS)
-    parts = []
-    for url, path in files.items():
-        cells = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
-        parts.append(cells.select(F.lit(url).alias("source_url"), *[F.col(c) if c in cells.columns else F.lit(None).cast("string").alias(c) for c in CELLS]))
-    rows = reduce(DataFrame.union, parts)
-    return rows.select("source_url", F.monotonically_increasing_id().alias("row_no"), *CELLS)
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(WIDTH)))
+    options = {"header": False, "multiLine": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "maxCharsPerColumn": -1}
+    path = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    records = reader.options(**options).csv(list(files.values())).select(path.alias("path"), F.monotonically_increasing_id().alias("id"), F.array(*[f"c{i}" for i in range(WIDTH)]).alias("cells"))
+    headers = records.groupBy("path").agg(F.min("id").alias("header_id"), F.min_by("cells", "id").alias("header"))
+    urls = spark.createDataFrame([(plain_path(spark, p), url) for url, p in files.items()], "download string, source_url string")
+    inside = (F.col("path") == F.col("download")) | F.col("path").startswith(F.concat("download", F.lit("/")))
+    headers = headers.join(urls, inside).where(F.arrays_overlap("header", F.array(*map(F.lit, CELLS))))
+    rows = records.join(headers, "path").where("id > header_id")
+
+    def cell(name: str) -> F.Column:
+        at = F.array_position("header", F.lit(name)).cast("int")
+        return F.when(at > 0, F.coalesce(F.get("cells", at - 1), F.lit(""))).alias(name)
+
+    return rows.select("source_url", (F.col("id") - F.col("header_id")).alias("line_no"), *map(cell, CELLS))

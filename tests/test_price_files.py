@@ -17,16 +17,34 @@ def test_both_header_layouts_are_read(spark, tmp_path):
     )
     (tmp_path / "two.csv").write_text("mp_month,mp_year,cmName,mktName,umName,currName,price\n7,2022,Rice,Kano,KG,NGN,300\n8,2022,Rice,Kano,KG,,310\n", encoding="utf-8")
     cells = read_price_files(spark, {ONE: str(tmp_path / "one.csv"), TWO: str(tmp_path / "two.csv")})
-    found = cells.orderBy("row_no").collect()
+    found = cells.orderBy("source_url", "line_no").collect()
     assert [(r.source_url, r.date, r.mp_month) for r in found] == [(ONE, "2021-03-15", None), (ONE, "2021-04-15", None), (TWO, None, "7"), (TWO, None, "8")]
-    assert len({r.row_no for r in found}) == 4
+    assert [r.line_no for r in found] == [1, 2, 1, 2]
 
     resources = spark.createDataFrame([("a", "SEN", ONE), ("b", "NGA", TWO)], "dataset_id string, country_code string, url string")
-    prices = price_csv_ingest(cells, resources).orderBy("row_no").drop("row_no").collect()
+    prices = price_csv_ingest(cells.withColumnRenamed("line_no", "row_no"), resources).orderBy("country_code", "row_no").drop("row_no").collect()
     assert [tuple(r) for r in prices] == [
-        (dt.date(2021, 3, 1), "SEN", "Millet", 'Thiès, "north"', "KG", "XOF", decimal.Decimal("250.5")),
         (dt.date(2022, 7, 1), "NGA", "Rice", "Kano", "KG", "NGN", decimal.Decimal("300")),
         (dt.date(2022, 8, 1), "NGA", "Rice", "Kano", "KG", "XOF", decimal.Decimal("310")),
+        (dt.date(2021, 3, 1), "SEN", "Millet", 'Thiès, "north"', "KG", "XOF", decimal.Decimal("250.5")),
+    ]
+
+
+def test_texts_come_back_as_they_stand(spark, tmp_path):
+    # Line breaks inside quotes, blanks, a backslash, empty fields, other columns first.
+    (tmp_path / "one.csv").write_bytes(b'note,price,mkt_name\nx," 1\t","two\nlines, ""and\r\n a third"\n,,\ny,2,a\\b \ny,2,a\\b \n')
+    # Lines that end as on Windows.
+    (tmp_path / "two.csv").write_bytes(b'date,mkt_name\r\n,"two\r\nlines"\r\n')
+    (tmp_path / "other.csv").write_text("note,other\n1,2\n")
+    (tmp_path / "none.csv").write_text("")
+    files = {ONE: "one.csv", TWO: "two.csv", "other": "other.csv", "none": "none.csv"}
+    found = read_price_files(spark, {url: str(tmp_path / name) for url, name in files.items()}).orderBy("source_url", "line_no")
+    assert [tuple(r) for r in found.select("source_url", "line_no", "price", "mkt_name", "date").collect()] == [
+        (ONE, 1, " 1\t", 'two\nlines, "and\r\n a third', None),
+        (ONE, 2, "", "", None),
+        (ONE, 3, "2", "a\\b ", None),
+        (ONE, 4, "2", "a\\b ", None),
+        (TWO, 1, None, "two\nlines", ""),
     ]
 
 
