@@ -197,7 +197,7 @@ def direct_indicators(valid: DataFrame) -> DataFrame:
         "country_code",
         "indicator_code",
         names[F.col("indicator_code")].alias("indicator_name"),
-        F.col("value").try_cast(schemas.VALUE_DECIMAL).alias("indicator_value"),
+        fitting("value", schemas.VALUE_DECIMAL).alias("indicator_value"),
     )
 
 

@@ -46,6 +46,7 @@ def price_rejects(cands: DataFrame) -> DataFrame:
         _price_reason(cands)
         .filter(F.col("reason").isNotNull())
         .select("request_id", "page", "position", "reason")
+        .distinct()
     )
 
 
@@ -103,9 +104,9 @@ def first_price_arrivals(batch: DataFrame) -> DataFrame:
 
 def raw_prices_from_pages(price_pages: DataFrame, countries: DataFrame) -> DataFrame:
     """The raw price table that loading every landed page in order leaves behind."""
-    from granary.sources.landed import price_candidates
+    from granary.sources.landed import price_records
 
-    batch = price_batch(price_candidates(price_pages), countries)
+    batch = price_batch(price_records(price_pages), countries)
     return typed_raw_prices(first_price_arrivals(batch))
 
 
@@ -117,12 +118,12 @@ def price_load_stats(price_pages: DataFrame, countries: DataFrame) -> DataFrame:
     those that won their key; the rest were skipped, including keys first seen
     in an earlier request or earlier in the same one.
     """
-    from granary.sources.landed import counted_price_pages, price_candidates
+    from granary.sources.landed import price_records, without_copies
 
-    batch = price_batch(price_candidates(price_pages), countries)
-    submitted = batch.groupBy("request_id").agg(F.count(F.lit(1)).alias("submitted"))
+    batch = price_batch(price_records(price_pages), countries)
+    submitted = without_copies(batch.select("request_id", "page", "position")).groupBy("request_id").agg(F.count(F.lit(1)).alias("submitted"))
     inserted = first_price_arrivals(batch).groupBy("request_id").agg(F.count(F.lit(1)).alias("inserted"))
-    requests = counted_price_pages(price_pages).select("request_id").distinct()
+    requests = price_pages.where("page = 1").select("request_id").distinct()  # page 1 always counts
     out = requests.join(submitted, "request_id", "left").join(inserted, "request_id", "left")
     sub = F.coalesce(F.col("submitted"), F.lit(0)).cast("bigint")
     ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint")
@@ -136,6 +137,9 @@ def price_revisions(batch: DataFrame, pages: DataFrame) -> DataFrame:
     counted pages. A record counts as re-sent if another request stored its key
     for the same day, unit and currency; a second collection in a month doesn't.
     """
+    from granary.sources.landed import without_copies
+
+    batch = without_copies(batch)
     values = ["obs_date", "unit", "currency", "price_local", "price_usd", "request_id", "page", "position"]
     stored = first_by_order(batch, schemas.RAW_PRICE_KEY, ARRIVAL_ORDER, values)
     stored = stored.select(*schemas.RAW_PRICE_KEY, F.struct(*values).alias("stored"))

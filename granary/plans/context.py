@@ -14,7 +14,7 @@ from granary.operators import direct, ingest, marts
 from granary.sources.landed import (
     catalog_csv_resource,
     indicator_candidates,
-    price_candidates,
+    price_records,
     read_landed,
 )
 
@@ -64,12 +64,12 @@ class Landed:
 
     # warehouse path
     @cached_property
-    def price_candidates(self) -> DataFrame:
-        return price_candidates(self.price_pages)
+    def price_records(self) -> DataFrame:
+        return price_records(self.price_pages)
 
     @cached_property
     def price_batch(self) -> DataFrame:
-        return ingest.price_batch(self.price_candidates, self.countries)
+        return ingest.price_batch(self.price_records, self.countries)
 
     @cached_property
     def raw_prices(self) -> DataFrame:

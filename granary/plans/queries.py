@@ -35,7 +35,7 @@ def price_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price records of counted pages that the raw load drops, with the reason."""
-    return ingest.price_rejects(Landed(spark, data_dir).price_candidates)
+    return ingest.price_rejects(Landed(spark, data_dir).price_records)
 
 
 def price_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

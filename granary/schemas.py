@@ -1,8 +1,8 @@
 """Declared schemas: landed JSON payloads and the raw, mart and published tables.
 
 Payload numbers are read as wide decimals so that an out-of-range value never
-turns a whole page into NULL; the constraint check flags such values before a
-load, and the typed output columns narrow them with ``try_cast``.
+turns a whole page into NULL; the constraint check stops a load that has such
+values, and so does narrowing them to the typed columns.
 """
 
 from __future__ import annotations

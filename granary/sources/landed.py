@@ -31,36 +31,19 @@ def _one_copy_per_page(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
-def _price_pages_parsed(price_pages: DataFrame) -> DataFrame:
-    parsed = price_pages.filter(F.col("page") >= 1).select(
-        "request_id",
-        "country_code",
-        "page",
-        "fetched_at",
-        F.from_json("body", schemas.PRICE_PAGE).alias("j"),
-    )
-    return _one_copy_per_page(parsed)
-
-
-def counted_price_pages(price_pages: DataFrame) -> DataFrame:
-    """(request_id, page) of the pages the paging loop consumes.
+def _page_decisions(price_pages: DataFrame) -> DataFrame:
+    """Whether the paging loop consumes a page: request_id, page and counted.
 
     Page 1 counts; page k counts when page k-1 counted, was non-empty and the
     records counted over pages 1..k-1 stay below page k-1's ``total_count``
-    (a missing total counts as 0, so only page 1 is read). Works on one small
-    metadata row per page, never on page bodies.
+    (a missing total counts as 0, so only page 1 is read). Bodies are read for
+    their counts; only these, one small row for each page, are shuffled.
     """
-    parsed = price_pages.filter(F.col("page") >= 1).select(
-        "request_id", "page", "fetched_at", F.from_json("body", schemas.PRICE_PAGE_META).alias("j")
-    )
-    meta = _one_copy_per_page(
-        parsed.select(
-            "request_id",
-            "page",
-            "fetched_at",
-            F.coalesce(F.size("j.records"), F.lit(0)).alias("n"),
-            F.coalesce(F.col("j.total_count"), F.lit(0)).alias("total"),
-        )
+    body = F.from_json("body", schemas.PRICE_PAGE_META)
+    pages = price_pages.filter(F.col("page") >= 1).select("request_id", "page", body.alias("j"))
+    # Landed copies of a page are identical.
+    meta = pages.groupBy("request_id", "page").agg(
+        F.coalesce(F.max(F.size("j.records")), F.lit(0)).alias("n"), F.coalesce(F.max("j.total_count"), F.lit(0)).alias("total")
     )
     w = Window.partitionBy("request_id").orderBy("page")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,27 +54,34 @@ def counted_price_pages(price_pages: DataFrame) -> DataFrame:
         .withColumn("_stop", ((F.col("n") == 0) | (F.col("_cum") >= F.col("total"))).cast("int"))
         .withColumn("_stopped_before", F.coalesce(F.max("_stop").over(before), F.lit(0)))
     )
-    return meta.filter((F.col("page") == F.col("_rn")) & (F.col("_stopped_before") == 0)).select(
-        "request_id", "page"
-    )
+    return meta.select("request_id", "page", ((F.col("page") == F.col("_rn")) & (F.col("_stopped_before") == 0)).alias("counted"))
 
 
-def price_candidates(price_pages: DataFrame) -> DataFrame:
-    """One row per record of every counted price page.
+def counted_price_pages(price_pages: DataFrame) -> DataFrame:
+    """(request_id, page) of the pages the paging loop consumes."""
+    return _page_decisions(price_pages).filter("counted").select("request_id", "page")
+
+
+def price_records(price_pages: DataFrame) -> DataFrame:
+    """One row per record of every counted price page as it was landed.
 
     Columns: request_id, country_code (the requested country; records carry
     none), page, position (1-based in the page), fetched_at, and the record
     fields date, mktName, cmName, umName, currName, price, usdprice.
+
+    A page that was landed twice gives its records twice. Loads keep the first
+    record of a key, so copies change nothing there; ``without_copies`` drops them
+    where records are counted. Few pages don't count, so these are looked up, and
+    the bodies of all others stay where they are.
     """
-    pages = _price_pages_parsed(price_pages)
-    counted = counted_price_pages(price_pages)
-    pages = pages.join(counted, ["request_id", "page"], "left_semi")
+    skipped = _page_decisions(price_pages).filter("NOT counted").select("request_id", "page")
+    pages = price_pages.filter(F.col("page") >= 1).join(skipped, ["request_id", "page"], "left_anti")
     return pages.select(
         "request_id",
         "country_code",
         "page",
         "fetched_at",
-        F.posexplode("j.records").alias("_pos", "rec"),
+        F.posexplode(F.from_json("body", schemas.PRICE_PAGE)["records"]).alias("_pos", "rec"),
     ).select(
         "request_id",
         "country_code",
@@ -102,6 +92,16 @@ def price_candidates(price_pages: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """Each landed record once, whatever pages were landed twice."""
+    return records.dropDuplicates(["request_id", "page", "position"])
+
+
+def price_candidates(price_pages: DataFrame) -> DataFrame:
+    """The records of ``price_records``, those of a page that was landed twice only once."""
+    return without_copies(price_records(price_pages))
+
+
 def indicator_candidates(indicator_pages: DataFrame) -> DataFrame:
     """One row per record of every counted indicator page.
 

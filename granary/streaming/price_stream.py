@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary import schemas
-from granary.operators import ingest, tables
-from granary.sources.landed import price_candidates
+from granary.operators import ingest
+from granary.plans.warehouse import RAW_PRICES_SCHEMA, load_raw
+from granary.sources.landed import price_records
 from granary.sources.store import TableStore
 
 PRICE_PAGES_SCHEMA = T.StructType(
@@ -30,23 +31,12 @@ PRICE_PAGES_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-RAW_PRICES_SCHEMA = T.StructType(
-    [
-        T.StructField("time", T.DateType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("market_name", T.StringType()),
-        T.StructField("commodity", T.StringType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("price_local", T.DecimalType(12, 4)),
-        T.StructField("price_usd", T.DecimalType(12, 4)),
-        T.StructField("ingested_at", T.TimestampType()),
-    ]
-)
-
 
 def merge_price_pages(store: TableStore, pages: DataFrame, countries: DataFrame) -> None:
-    """Merge one batch of landed pages into the landed-pages and raw price tables."""
+    """Merge one batch of landed pages into the landed-pages and raw price tables.
+
+    A broken constraint stops the stream before the raw table is touched, as in the batch load.
+    """
     seen = store.read_or_empty("landed_price_pages", PRICE_PAGES_SCHEMA)
     new_pages = pages.dropDuplicates(["request_id", "page"]).join(
         seen.select("request_id", "page"), ["request_id", "page"], "left_anti"
@@ -54,10 +44,9 @@ def merge_price_pages(store: TableStore, pages: DataFrame, countries: DataFrame)
     store.append("landed_price_pages", new_pages)
     touched = pages.select("request_id").distinct()
     all_pages = store.read("landed_price_pages", PRICE_PAGES_SCHEMA).join(touched, "request_id", "left_semi")
-    batch = ingest.price_batch(price_candidates(all_pages), countries)
+    batch = ingest.price_batch(price_records(all_pages), countries)
     winners = ingest.typed_raw_prices(ingest.first_price_arrivals(batch))
-    raw = store.read_or_empty("raw_prices", RAW_PRICES_SCHEMA)
-    store.append("raw_prices", tables.insert_if_absent(raw, winners, schemas.RAW_PRICE_KEY), partition_by=["time"])
+    load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA)
 
 
 def run_price_stream(spark: SparkSession, landing_dir: str, countries: DataFrame, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
