@@ -103,3 +103,13 @@ def test_request_totals_sum_the_latest_counts(spark):
     samples = spark.createDataFrame(rows, "ts timestamp, instance string, handler string, method string, status_code string, value double")
     assert tuples(metrics.request_totals(samples)) == [("/c", 9.0), ("/a", 7.0), ("/b", 7.0)]
     assert tuples(metrics.request_totals(samples, at(2024, 1, 1, 0, 1)))[0] == ("/a", 14.0)
+
+
+def test_error_rate_counts_server_errors_alone(spark):
+    start = dt.datetime(2026, 12, 7, 10, 0, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(minutes=m), "i", handler, "GET", status, float(value)) for handler, status, values in (("/a", "500", (0, 6, 12)), ("/a", "503", (5, 5, 8)), ("/a", "200", (0, 900, 1800)), ("/b", "502", (1, 1, 1))) for m, value in enumerate(values)]
+    samples = spark.createDataFrame(rows, "ts timestamp, instance string, handler string, method string, status_code string, value double")
+    found = {(r.window_start, r.handler): (round(r.rate, 6), r.flagged) for r in metrics.error_rate(samples).collect()}
+    whole = min(w for w, h in found if found[w, "/a"][0] == round(12 / 120 + 3 / 120, 6))
+    assert found[whole, "/a"] == (0.125, True)
+    assert found[whole, "/b"] == (0.0, False)
