@@ -7,9 +7,7 @@ are global aggregates per source, so an empty source still yields its row.
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -224,11 +222,6 @@ def check_recent_coverage(risk: DataFrame, as_of, countries: DataFrame | None =
     return recent.filter(F.col("n_recent") < minimum)
 
 
-def plain_names(names: pd.Series) -> pd.Series:
-    """Names in composed Unicode form, without outer white space and in lower case. Spark cannot compose."""
-    return names.map(lambda n: unicodedata.normalize("NFC", n).strip().lower(), na_action="ignore")
-
-
 def market_coverage(raw_prices: DataFrame, countries: DataFrame, markets: DataFrame) -> DataFrame:
     """Known markets of each country and month that report prices, and reported ones that aren't known.
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary import config, schemas
-from granary.operators import direct, early_warning, exchange, ingest, insights, marts, metrics, quality, serving
+from granary.operators import direct, early_warning, exchange, ingest, insights, marts, metrics, neighbours, price_series, quality, reconciliation, serving
 from granary.plans import warehouse
 from granary.plans.context import Landed
 from granary.sources.landed import catalog_csv_resource as _catalog_csv_resource
 from granary.sources.landed import counted_price_pages
+from granary.sources.store import TableStore
 
 AS_OF = dt.date(2026, 12, 1)
 AS_OF_TS = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -134,6 +135,27 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.alert_outbox(spark, data_dir, warehouse.store_root(spark, data_dir, "alerts", fresh=True))
 
 
+def food_inflation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food inflation per country over a month and over a year, from the same items at both dates."""
+    return price_series.food_inflation_monthly(Landed(spark, data_dir).raw_prices)
+
+
+def seasonal_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each market price lies from its own trend and season."""
+    return price_series.seasonal_price_spikes(Landed(spark, data_dir).raw_prices)
+
+
+def price_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market price series without gaps: every month with an estimate made without its own price."""
+    return price_series.price_gap_estimates(Landed(spark, data_dir).raw_prices)
+
+
+def neighbour_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's dollar prices against those of the markets within 200 km, across borders too."""
+    ctx = Landed(spark, data_dir)
+    return neighbours.neighbour_price_gaps(ctx.raw_prices, ctx.markets)
+
+
 # --------------------------------------------------------------------------- direct path
 
 
@@ -158,6 +180,25 @@ def risk_score_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landed(spark, data_dir).risk_by_commodity
 
 
+def people_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and undernourished people in countries at each risk level, by month."""
+    ctx = Landed(spark, data_dir)
+    return insights.people_at_risk(ctx.risk_by_commodity, ctx.direct_macro)
+
+
+def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price API and the CSV exports each miss, per country and month.
+
+    The records behind it go to the table ``differing_prices`` of a new set of tables.
+    """
+    ctx = Landed(spark, data_dir)
+    store = TableStore(spark, warehouse.store_root(spark, data_dir, "reconciliation", fresh=True))
+    store.commit({"recorded_prices": reconciliation.recorded_prices(ctx.raw_prices, ctx.csv_prices, config.CSV_MIN_YEAR)})
+    prices = store.read("recorded_prices")
+    store.commit({"differing_prices": reconciliation.differing_prices(prices)})
+    return reconciliation.reconciliation(prices)
+
+
 def indicator_yoy_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct-path year-over-year change at 4 places, half-even."""
     return Landed(spark, data_dir).direct_macro.select(
