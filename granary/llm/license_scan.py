@@ -63,6 +63,7 @@ def creative_commons_notices(terms: str, version: str) -> list[str]:
 NOTICES = {
     "Apache-2.0": [
         *(f"Licensed under the {{{name}}}." for name in versioned("Apache License", "2.0")),
+        "Released under the {Apache 2.0 License}.",
         'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance with the License.',
     ],
     "Apache-1.1": [BSD_CLAUSES + " {The end-user documentation included with the redistribution}"],
@@ -85,6 +86,15 @@ NOTICES = {
     "BSD-4-Clause": [BSD_CLAUSES + " {All advertising materials mentioning features or use} of this software must display the following acknowledgement"],
     "MPL-2.0": [f"This Source Code Form is subject to the terms of the {{{name}}}." for name in versioned("Mozilla Public License", "2.0")],
     "MPL-1.1": [f"The contents of this file are subject to the {{{name}}}" for name in versioned("Mozilla Public License", "1.1")],
+    **{
+        f"EPL-{version}": [f"made available under the terms of the {{{name}}}" for name in versioned("Eclipse Public License", version)]
+        for version in ("1.0", "2.0")
+    },
+    "BSL-1.0": [
+        *(f"Distributed under the {{{name}}}." for name in versioned("Boost Software License", "1.0")),
+        "Permission is hereby granted, free of charge, to any person {or organization obtaining a copy of the software and accompanying documentation} covered by this license",
+    ],
+    "Unlicense": ["This is {free and unencumbered software} released into the public domain."],
     "ISC": [ISC_HEAD],
     "0BSD": [ISC_HEAD + '. {THE SOFTWARE IS PROVIDED} "AS IS"'],
     "CC0-1.0": ["Licensed under {CC0 1.0}.", "This work is licensed under a Creative Commons {CC0 1.0} Universal License."],
@@ -102,6 +112,28 @@ NOTICES |= {
     for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0")
 }
 
+# Titles of whole license texts. Their dates, or the line below, tell them from a mention in prose.
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0 THE ACCOMPANYING PROGRAM"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "MIT": ["MIT License Copyright", "MIT License (MIT) Copyright"],
+    "ISC": ["ISC License Copyright"],
+    "BSD-2-Clause": ["BSD 2-Clause License Copyright"],
+    "BSD-3-Clause": ["BSD 3-Clause License Copyright"],
+}
+# A title or a tag with the identifier must stand in a text as it is.
+NOTICES = {name: [*texts, *(f"{{{whole}}}" for whole in (f"SPDX-License-Identifier: {name}", *TITLES.get(name, ())))] for name, texts in NOTICES.items()}
+
 
 def fingerprints(words: list[int]) -> dict[int, tuple[int, ...]]:
     """Positions and runs of the winnowed fingerprints of a row of word numbers."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 
 import numpy as np
@@ -239,6 +240,55 @@ def test_licenses_with_much_the_same_words_are_told_apart():
     assert {text: [hit[0] for hit in index.find(text)] for text in expected} == expected
 
 
+def test_license_tags_titles_and_short_notices_are_found():
+    # Notices and prose made up for the test.
+    expected = {
+        "// SPDX-License-Identifier: MIT\nint main": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "MIT License\n\nCopyright (c) 2021 Some Person": ["MIT"],
+        "The MIT License (MIT)\n\nCopyright © 2021 Some Person": ["MIT"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": ["GPL-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": ["LGPL-3.0"],
+        "Apache License\n  Version 2.0, January 2004": ["Apache-2.0"],
+        "Available under the Apache 2.0 license": ["Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "We talked about the MIT license and the GNU General Public License for an hour": [],
+        "An identifier for the license is missing; the Apache is a river boat, version 2": [],
+        "The songs were released into the public domain in January 2004": [],
+        "Materials are made available under the terms of the public library": [],
+        "Distributed under the boost of a software grant, version 1.0": [],
+    }
+    index = NoticeIndex(NOTICES)
+    assert {text: [hit[0] for hit in index.find(text)] for text in expected} == expected
+
+
+def naive_license_hits(text: str) -> set[str]:
+    """Licenses of which a notice stands in the text word for word, by comparing every notice at every place."""
+    words = re.findall(r"\w+", text.lower())
+    found = set()
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            own = re.findall(r"\w+", notice.lower())
+            if any(words[i : i + len(own)] == own for i in range(len(words) - len(own) + 1)):
+                found.add(name)
+    return found
+
+
+def test_every_license_notice_is_found_within_prose():
+    index = NoticeIndex(NOTICES)
+    for seed, (name, notices) in enumerate(NOTICES.items()):
+        for notice in notices:
+            text = f"{prose(seed, 30)} {re.sub('[{}]', '', notice)} {prose(seed + 1, 30)}"
+            hits = index.find(text)
+            assert len(hits) == 1 and hits[0][1] == 1.0, (name, notice, hits)
+            assert name in naive_license_hits(text) and hits[0][0] in naive_license_hits(text)
+    assert not index.find(prose(1, 2000))
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
     rng = random.Random(7)
     base = prose(9, 150).split()
