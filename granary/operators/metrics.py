@@ -6,43 +6,50 @@ counter restarted, so the increase is the new value), divided by the seconds
 between its first and last sample there; a series needs two samples in the
 window. There is no extrapolation to the window edges.
 
-Samples are grouped per (series, window), which bounds every group by the
-window length divided by the scrape interval, however long or hot a series is.
+Samples are sent to their series and day once, and with them the few samples of the
+next day that the last windows of a day reach into. So no task needs a whole series,
+however long it is, and the windows are built where the samples already are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COUNTER_SERIES = ["instance", "handler", "method", "status_code"]
 BUCKET_SERIES = ["instance", "handler", "le"]
 
-# Sum of reset-aware increases between consecutive points of a time-sorted array.
-_INCREASE = (
-    "aggregate(sequence(1, size(pts) - 1), CAST(0 AS DOUBLE), (acc, i) -> acc + "
-    "IF(pts[i].value >= pts[i - 1].value, pts[i].value - pts[i - 1].value, pts[i].value))"
-)
+DAY_MICROS = 86_400_000_000
+
+
+def _micros(interval: str) -> Column:
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {interval}"))
+
+
+def _start(micros: Column, length: Column) -> Column:
+    """Start of the span of this length, counted from 1970, that a time lies in."""
+    return micros - F.pmod(micros, length)
 
 
 def series_window_rates(samples: DataFrame, series: list[str], window: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Per-second rate of every series in every sliding window where it has at least two samples.
+    """Per-second rate of every series in every sliding window where it has samples of at least two times.
 
-    Identical samples (repeated scrapes) count once. Returns the series columns,
-    ``window_start`` and ``rate``.
+    Repeated scrapes change nothing. Returns the series columns, ``window_start`` and ``rate``.
     """
-    grouped = samples.groupBy(*series, F.window("ts", window, slide).alias("w")).agg(
-        F.array_sort(F.collect_set(F.struct("ts", "value"))).alias("pts")
+    length, step, now = _micros(window), _micros(slide), F.unix_micros("ts")
+    day = F.greatest(F.lit(DAY_MICROS), length)
+    first, last = _start(now - length, step) + step, _start(now, step)  # starts of the windows that hold a sample
+    dealt = samples.select(*series, "ts", "value", F.explode(F.sequence(_start(first, day), _start(last, day), day)).alias("_day"))
+    # The increase since the sample before counts in the windows that hold both.
+    before = F.lag(F.struct("ts", "value")).over(Window.partitionBy(*series, "_day").orderBy("ts", "value"))
+    steps = dealt.withColumn("_before", before)
+    steps = steps.withColumn("_start", F.explode(F.sequence(first, last, step))).where(_start(F.col("_start"), day) == F.col("_day"))
+    rise = F.col("value") - F.when(F.col("value") >= F.col("_before.value"), F.col("_before.value")).otherwise(0.0)
+    sums = steps.groupBy(*series, "_day", "_start").agg(
+        F.sum(F.when(F.unix_micros("_before.ts") >= F.col("_start"), rise)).alias("_rise"),
+        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(1_000_000.0)).alias("_seconds"),
     )
-    grouped = grouped.filter(F.size("pts") >= 2)
-    seconds = (
-        F.unix_micros(F.element_at("pts", -1).getField("ts")) - F.unix_micros(F.element_at("pts", 1).getField("ts"))
-    ) / F.lit(1_000_000.0)
-    return grouped.select(
-        *series,
-        F.col("w.start").alias("window_start"),
-        F.try_divide(F.expr(_INCREASE), seconds).alias("rate"),
-    ).filter(F.col("rate").isNotNull())
+    return sums.where("_seconds > 0").select(*series, F.timestamp_micros("_start").alias("window_start"), (F.col("_rise") / F.col("_seconds")).alias("rate")).where("rate IS NOT NULL")
 
 
 def request_rate(samples: DataFrame, window: str = "5 minutes", slide: str = "1 minute") -> DataFrame:

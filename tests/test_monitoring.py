@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -113,3 +114,28 @@ def test_error_rate_counts_server_errors_alone(spark):
     whole = min(w for w, h in found if found[w, "/a"][0] == round(12 / 120 + 3 / 120, 6))
     assert found[whole, "/a"] == (0.125, True)
     assert found[whole, "/b"] == (0.0, False)
+
+
+def test_rates_across_midnight_and_restarts_match_every_window_by_itself(spark):
+    rng = random.Random(4)
+    midnight = dt.datetime(2026, 12, 7, tzinfo=dt.timezone.utc)
+    rows = []
+    for instance in "xy":
+        value = 0.0
+        for second in range(-900, 900, 20):
+            value = float(rng.randint(0, 3)) if rng.random() < 0.1 else value + rng.randint(0, 9)  # now and then a restart
+            if rng.random() < 0.8:
+                rows += [(midnight + dt.timedelta(seconds=second), instance, "/a", "GET", "200", value)] * rng.randint(1, 2)
+    expected = {}
+    for minute in range(-20, 16):
+        start, total = midnight + dt.timedelta(minutes=minute), None
+        for instance in "xy":
+            inside = sorted({(r[0], r[5]) for r in rows if r[1] == instance and start <= r[0] < start + dt.timedelta(minutes=5)})
+            if len(inside) > 1:
+                rise = sum(b - a if b >= a else b for (_, a), (_, b) in zip(inside, inside[1:]))
+                total = (total or 0) + rise / (inside[-1][0] - inside[0][0]).total_seconds()
+        if total is not None:
+            expected[start.timestamp()] = pytest.approx(total)
+    samples = spark.createDataFrame(rows, "ts timestamp, instance string, handler string, method string, status_code string, value double")
+    rates = metrics.request_rate(samples).selectExpr("double(unix_seconds(window_start)) AS start", "rate")
+    assert {r.start: r.rate for r in rates.collect()} == expected
