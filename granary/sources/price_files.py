@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The two header layouts; a file uses one of them or both.
 CELLS = [
@@ -20,6 +24,12 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toUri().getRawPath().rstrip("/")
 
 
+def urls_of(file: str, urls: dict[str, list[str]]) -> list[str]:
+    """URLs of the downloads, by plain path, that are this file or a folder around it."""
+    parts = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", file).split("/")
+    return [url for n in range(1, len(parts) + 1) for url in urls.get("/".join(parts[:n]), [])]
+
+
 def read_price_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Cells of headed UTF-8 CSV files, with or without a byte order mark.
 
@@ -30,25 +40,36 @@ def read_price_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     may be empty or hold line breaks (\\n in files whose lines end in \\r\\n). Other
     columns are not read. Files without a known heading give no rows.
 
-    One job reads all files. Each file's first record names its columns, and all
-    its records are told apart by their numbers within the task that reads it,
-    since a file whose texts may hold line breaks is read by one task.
+    Every file is read once and by one task, since its texts may hold line breaks.
+    The first record that a task meets in a file names the columns of the others.
     """
     schema = "source_url string, line_no long, " + ", ".join(f"{c} string" for c in CELLS)
     if not files:
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(WIDTH)))
+    urls: dict[str, list[str]] = {}
+    for url, path in files.items():
+        urls.setdefault(plain_path(spark, path), []).append(url)
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, sources, places, read = None, [], {}, 0
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch.column(0)), 0
+            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if path != file:
+                    header = [column[start].as_py() for column in batch.columns[1:]]
+                    file, sources, read = path, urls_of(path, urls), 0
+                    places = {c: header.index(c) + 1 for c in CELLS if c in header}
+                    start += 1
+                rows = batch.slice(start, end - start)
+                numbers = pa.array(range(read + 1, read + len(rows) + 1), pa.int64())
+                cells = [rows.column(places[c]).fill_null("") if c in places else pa.nulls(len(rows), pa.string()) for c in CELLS]
+                for url in sources if places else []:
+                    yield pa.RecordBatch.from_arrays([pa.repeat(url, len(rows)), numbers, *cells], ["source_url", "line_no", *CELLS])
+                read, start = read + len(rows), end
+
+    columns = [f"c{i}" for i in range(WIDTH)]
+    # The last column is never read: only if Spark picks columns does it take shorter records without raising an error for each.
+    reader = spark.read.schema(", ".join(f"{c} string" for c in [*columns, "rest"])).option("columnPruning", True)
     options = {"header": False, "multiLine": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "maxCharsPerColumn": -1}
-    path = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
-    records = reader.options(**options).csv(list(files.values())).select(path.alias("path"), F.monotonically_increasing_id().alias("id"), F.array(*[f"c{i}" for i in range(WIDTH)]).alias("cells"))
-    headers = records.groupBy("path").agg(F.min("id").alias("header_id"), F.min_by("cells", "id").alias("header"))
-    urls = spark.createDataFrame([(plain_path(spark, p), url) for url, p in files.items()], "download string, source_url string")
-    inside = (F.col("path") == F.col("download")) | F.col("path").startswith(F.concat("download", F.lit("/")))
-    headers = headers.join(urls, inside).where(F.arrays_overlap("header", F.array(*map(F.lit, CELLS))))
-    rows = records.join(headers, "path").where("id > header_id")
-
-    def cell(name: str) -> F.Column:
-        at = F.array_position("header", F.lit(name)).cast("int")
-        return F.when(at > 0, F.coalesce(F.get("cells", at - 1), F.lit(""))).alias(name)
-
-    return rows.select("source_url", (F.col("id") - F.col("header_id")).alias("line_no"), *map(cell, CELLS))
+    records = reader.options(**options).csv(list(dict.fromkeys(files.values())))
+    return records.select("_metadata.file_path", *columns).mapInArrow(named, schema)

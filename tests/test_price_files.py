@@ -48,5 +48,28 @@ def test_texts_come_back_as_they_stand(spark, tmp_path):
     ]
 
 
+def test_records_stay_in_the_tasks_that_read_them(spark, tmp_path):
+    # Records that were sent to all tasks, or dealt out anew, would have to fit into memory or onto the disk once more.
+    files = {}
+    for name in ("one", "two"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv").write_text("price,date\n" + "".join(f"{i},{name}\n" for i in range(25_000)))
+        files[name] = str(tmp_path / name)
+    found = read_price_files(spark, files | {"again": files["two"]})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    rows = sorted((r.source_url, r.line_no, r.price, r.date) for r in found.collect())
+    assert rows == [(url, i + 1, str(i), date) for url, date in (("again", "two"), ("one", "one"), ("two", "two")) for i in range(25_000)]
+
+
+def test_columns_beyond_those_read_may_hold_line_breaks(spark, tmp_path):
+    width = 105
+    odd = '"a ""b"",\n""\n c\\"'
+    record = ",".join(["5", *[odd] * (width - 1)])
+    (tmp_path / "wide.csv").write_text("\n".join([",".join(["price", *(f"note {i}" for i in range(width - 1))]), record, record, "6"]))
+    found = read_price_files(spark, {ONE: str(tmp_path / "wide.csv")}).orderBy("line_no").collect()
+    assert [(r.line_no, r.price) for r in found] == [(1, "5"), (2, "5"), (3, "6")]
+
+
 def test_no_files_give_no_rows(spark):
     assert read_price_files(spark, {}).count() == 0
