@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.names import plain_names
 
 EARTH_RADIUS_KM = 6371.0
+# Edge of the blocks in which prices are compared, in distances to the farthest neighbour.
+BLOCK = 5
+# Distances that a task works out at once.
+PAIRS = 4_000_000
+
+
+def on_sphere() -> dict[str, F.Column]:
+    """Place of lat and lon around the centre of a sphere of radius 1."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
 def markets_nearby(markets: DataFrame, km: float) -> DataFrame:
@@ -17,13 +29,7 @@ def markets_nearby(markets: DataFrame, km: float) -> DataFrame:
     line is never longer than the way over the ground, so all neighbours are in the
     same or an adjoining cube, at the poles and the date line too.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    places = markets.select(
-        "market_id",
-        (F.cos(lat) * F.cos(lon)).alias("x"),
-        (F.cos(lat) * F.sin(lon)).alias("y"),
-        F.sin(lat).alias("z"),
-    )
+    places = markets.select("market_id", *[place.alias(axis) for axis, place in on_sphere().items()])
     cube = {f"c{axis}": F.floor(F.col(axis) * EARTH_RADIUS_KM / km) for axis in "xyz"}
     here = places.withColumns(cube)
     around = here
@@ -35,27 +41,61 @@ def markets_nearby(markets: DataFrame, km: float) -> DataFrame:
     return here.join(around, list(cube)).where((F.col("market_id") != F.col("neighbour_id")) & (apart <= km)).select("market_id", "neighbour_id")
 
 
+def medians_around(table: pa.Table, km: float) -> pa.Table:
+    """The ``own`` rows of one month, with the number and median price of the markets around each.
+
+    Prices are compared within a commodity and unit. Each market has one there.
+    """
+    goods = [table[c].combine_chunks().dictionary_encode("encode").indices.to_numpy() for c in ("commodity", "unit")]
+    table = table.take(np.lexsort((table["price_usd"].to_numpy(), *goods)))
+    goods = [table[c].combine_chunks().dictionary_encode("encode").indices.to_numpy() for c in ("commodity", "unit")]
+    starts = np.flatnonzero(np.any([np.diff(codes, prepend=-1) != 0 for codes in goods], axis=0))
+    place = np.column_stack([table[axis].to_numpy() for axis in "xyz"])
+    market, price, own = (table[c].to_numpy() for c in ("market_id", "price_usd", "own"))
+    counts, medians = np.zeros(len(table), np.int64), np.full(len(table), np.nan)
+    nearest = np.cos(km / EARTH_RADIUS_KM) if km < np.pi * EARTH_RADIUS_KM else -2.0
+    for start, stop in zip(starts, np.append(starts[1:], len(table))):
+        rows = start + np.flatnonzero(own[start:stop])
+        for part in np.array_split(rows, len(rows) * (stop - start) // PAIRS + 1):
+            near = (place[part] @ place[start:stop].T >= nearest) & (market[part, None] != market[start:stop])
+            n = near.sum(axis=1)
+            # Prices are in order, so the middle ones of each row's neighbours are known by their places.
+            around, first = price[start + np.nonzero(near)[1]], np.cumsum(n) - n
+            some = n > 0
+            low, high = (first + (n - 1) // 2)[some], (first + n // 2)[some]
+            counts[part] = n
+            medians[part[some]] = (around[low] + around[high]) / 2
+    found = table.select(["period", "market_id", "country_code", "commodity", "unit", "price_usd"])
+    found = found.append_column("neighbours", pa.array(counts)).append_column("neighbour_price", pa.array(medians, mask=counts == 0))
+    return found.filter(table["own"])
+
+
 def neighbour_price_gaps(raw_prices: DataFrame, markets: DataFrame, km: float = 200.0) -> DataFrame:
     """Each market's dollar price of a commodity and month against the median of the markets around it.
 
     Price records name markets only. Names that fit no market of their country, or
     several, are left out, as are markets without a position.
+
+    Pairs of neighbouring prices are many times the prices, so they never leave a
+    task: each price is sent to the block of its own market and to those where it
+    has neighbours, and is compared there.
     """
     plain_name = F.pandas_udf(plain_names, "string")
     known = markets.withColumn("name", plain_name("market_name")).groupBy("country_code", "name").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("market_id", "lat", "lon")])
     known = known.where("n = 1 AND lat IS NOT NULL AND lon IS NOT NULL")
-    goods = ["period", "commodity", "unit"]
-    # Averaged under the names as stored first, so that few rows are renamed and joined.
-    sums = raw_prices.where("price_usd > 0").groupBy(F.trunc("time", "month").alias("period"), "country_code", "market_name", "commodity", "unit").agg(F.sum(F.col("price_usd").cast("double")).alias("total"), F.count("*").alias("n"))
-    placed = sums.withColumn("name", plain_name("market_name")).join(known.drop("n"), ["country_code", "name"])
-    prices = placed.groupBy(*goods, "market_id", "country_code").agg((F.sum("total") / F.sum("n")).alias("price_usd"))
-    offers = prices.select(*goods, F.col("market_id").alias("neighbour_id"), "price_usd").join(markets_nearby(known, km), "neighbour_id")
-    around = offers.groupBy(*goods, "market_id").agg(F.count("*").alias("neighbours"), F.median("price_usd").alias("neighbour_price"))
-    own, other = prices.alias("own"), around.alias("other")
-    same = [F.col(f"own.{c}").eqNullSafe(F.col(f"other.{c}")) for c in (*goods, "market_id")]
-    return own.join(other, same, "left").select(
-        *[f"own.{c}" for c in ("period", "market_id", "country_code", "commodity", "unit", "price_usd")],
-        F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
-        "neighbour_price",
-        ((F.col("price_usd") / F.col("neighbour_price") - 1) * 100).alias("gap_pct"),
-    )
+    home = F.xxhash64(*[F.floor(place * EARTH_RADIUS_KM / (BLOCK * km)) for place in on_sphere().values()])
+    homes = known.select("market_id", home.alias("block"))
+    visits = markets_nearby(known, km).join(F.broadcast(homes), "market_id").select(F.col("neighbour_id").alias("market_id"), "block").distinct()
+    visits = visits.groupBy("market_id").agg(F.collect_list("block").alias("visits"))
+    places = known.withColumns({"home": home, **on_sphere()}).join(visits, "market_id", "left")
+    places = places.withColumn("block", F.explode(F.array_union(F.array("home"), F.coalesce("visits", F.array().cast("array<long>")))))
+    places = places.select("country_code", "name", "market_id", "x", "y", "z", "block", (F.col("block") == F.col("home")).alias("own"))
+
+    # Summed by the columns that raw prices are dealt out by, so that they stay where they are.
+    sums = raw_prices.where("price_usd > 0").groupBy("time", "country_code", "market_name", "commodity", "unit").agg(F.sum(F.col("price_usd").cast("double")).alias("total"), F.count("*").alias("n"))
+    placed = sums.withColumn("name", plain_name("market_name")).join(F.broadcast(places), ["country_code", "name"])
+    placed = placed.withColumn("period", F.trunc("time", "month")).drop("time", "name", "market_name").repartition("block", "period")
+    prices = placed.groupBy("block", "period", "commodity", "unit", "market_id", "country_code", "x", "y", "z", "own").agg((F.sum("total") / F.sum("n")).alias("price_usd"))
+    schema = "period date, market_id long, country_code string, commodity string, unit string, price_usd double, neighbours long, neighbour_price double"
+    found = prices.groupBy("block", "period").applyInArrow(lambda table: medians_around(table, km), schema)
+    return found.withColumn("gap_pct", (F.col("price_usd") / F.col("neighbour_price") - 1) * 100)

@@ -88,6 +88,22 @@ def test_prices_are_compared_with_the_median_around(spark):
     assert found == {1: (4, 2, 2.5, pytest.approx(60)), 2: (2, 1, 4, -50), 3: (3, 1, 4, -25), 4: (9, 0, None, None)}
 
 
+def test_pairs_of_neighbouring_prices_stay_within_tasks(spark):
+    rng = np.random.default_rng(5)
+    places = [(i, "AAA", f"Market {i}", float(a), float(b)) for i, (a, b) in enumerate(zip(rng.uniform(-12, 12, 150), rng.uniform(0, 25, 150)))]
+    markets = spark.createDataFrame(places, "market_id long, country_code string, market_name string, lat double, lon double")
+    paid = {(i, food): int(rng.integers(1, 99)) for i in range(150) for food in ("Maize", "Rice") if rng.random() < 0.8}
+    gaps = neighbour_price_gaps(prices(spark, [(0, f"market {i}", food, 1, usd) for (i, food), usd in paid.items()]), markets, 300)
+    # A median over joined prices would need all pairs to be dealt out.
+    assert "median" not in gaps._jdf.queryExecution().optimizedPlan().toString().replace("medians_around", "")
+    near = {}
+    for market, other in markets_nearby(markets, 300).collect():
+        near.setdefault(market, []).append(other)
+    around = {(i, food): [paid[j, food] for j in near.get(i, []) if (j, food) in paid] for i, food in paid}
+    found = {(r.market_id, r.commodity): (r.price_usd, r.neighbours, r.neighbour_price) for r in gaps.collect()}
+    assert found == {k: (paid[k], len(v), float(np.median(v)) if v else None) for k, v in around.items()}
+
+
 def test_sources_are_reconciled_record_by_record(spark):
     api = prices(spark, [(0, "One", "Rice", 10), (0, "ONE", "Rice", 11), (0, "Two", "Rice", 10), (0, "Three", "Rice", 10), (0, "Four", "Rice", None)])
     lines = [("one ", 11), ("one", 11), ("Two", 12), ("Four", 10)]
