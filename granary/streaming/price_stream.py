@@ -44,9 +44,13 @@ def merge_price_pages(store: TableStore, pages: DataFrame, countries: DataFrame)
     store.append("landed_price_pages", new_pages)
     touched = pages.select("request_id").distinct()
     all_pages = store.read("landed_price_pages", PRICE_PAGES_SCHEMA).join(touched, "request_id", "left_semi")
-    batch = ingest.price_batch(price_records(all_pages), countries)
-    winners = ingest.typed_raw_prices(ingest.first_price_arrivals(batch))
-    load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA)
+    # Checked, windowed and loaded from the same records, which are parsed once.
+    batch = ingest.price_batch(price_records(all_pages), countries).persist()
+    try:
+        winners = ingest.typed_raw_prices(ingest.first_price_arrivals(batch))
+        load_raw(store, "raw_prices", winners, ingest.price_violations(batch), schemas.RAW_PRICE_KEY, RAW_PRICES_SCHEMA)
+    finally:
+        batch.unpersist()
 
 
 def run_price_stream(spark: SparkSession, landing_dir: str, countries: DataFrame, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
