@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal as D
 
 import pytest
 
 from granary.operators import direct, ingest, insights, quality, serving, tables
+from granary.plans import queries
 from granary.sources.store import TableStore
 
 d = dt.date
@@ -128,6 +130,21 @@ def test_market_coverage_compares_plain_names(spark, countries):
     assert found == {("AAA", 1): (2, 1, 0, 0.5), ("AAA", 2): (2, 0, 1, 0.0), ("BBB", 1): (1, 0, 0, 0.0), ("BBB", 2): (1, 0, 0, 0.0), ("CCC", 1): (0, 0, 0, None), ("CCC", 2): (0, 0, 0, None)}
 
 
+def test_market_coverage_reads_landed_pages(spark, tmp_path):
+    # A price page made up for the test.
+    record = {"date": "2024-01-15", "mktName": "NORTH ", "cmName": "Rice", "umName": "KG", "currName": "XOF", "price": None, "usdprice": None}
+    body = json.dumps({"records": [record, record | {"date": "2024-02-15", "mktName": "Elsewhere"}], "total_count": 2})
+    tables = {
+        "price_pages": ([("r", "AAA", 1, dt.datetime(2024, 3, 1), body)], "request_id string, country_code string, page int, fetched_at timestamp, body string"),
+        "countries": ([("AAA",)], "country_code string"),
+        "markets": ([("AAA", "North"), ("AAA", "South")], "country_code string, market_name string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = sorted(map(tuple, queries.market_coverage(spark, str(tmp_path)).collect()))
+    assert found == [(d(2024, 1, 1), "AAA", 2, 1, 0, 0.5), (d(2024, 2, 1), "AAA", 2, 0, 1, 0.0)]
+
+
 def test_price_revisions_compare_with_the_first_arrival(spark):
     def row(request, month, day, price, usd=None):
         at = dt.datetime(2024, month, 5)
